@@ -50,7 +50,7 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
@@ -86,4 +86,7 @@ def assert_same_rows(spark_df, sql: str, folder: str, run_date=None):
     assert sorted(cols) == sorted(expected.columns), (cols, list(expected.columns))
     g, e = rows_of(got, cols), rows_of(expected, cols)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
-    assert g == e
+    if g != e:
+        extra = [r for r in g if r not in set(e)][:5]
+        missing = [r for r in e if r not in set(g)][:5]
+        raise AssertionError(f"columns {cols}; unexpected {extra}; missing {missing}")
