@@ -49,7 +49,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(v)
     if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (pd.Timestamp, dt.datetime)):
@@ -74,7 +74,15 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in t))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, sql: str, folder: str, run_date=None):
@@ -86,7 +94,7 @@ def assert_same_rows(spark_df, sql: str, folder: str, run_date=None):
     assert sorted(cols) == sorted(expected.columns), (cols, list(expected.columns))
     g, e = rows_of(got, cols), rows_of(expected, cols)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
-    if g != e:
+    if not _same(tuple(g), tuple(e)):
         extra = [r for r in g if r not in set(e)][:5]
         missing = [r for r in e if r not in set(g)][:5]
         raise AssertionError(f"columns {cols}; unexpected {extra}; missing {missing}")
