@@ -24,11 +24,17 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """True once a write of the table has committed data or a success marker."""
         jvm = self.spark.sparkContext._jvm
-        hadoop_conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(hadoop_conf)
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return False
+        for status in fs.listStatus(path):
+            child = status.getPath().getName()
+            if child == "_SUCCESS" or not child.startswith(("_", ".")):
+                return True
+        return False
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table, or an empty frame of `schema` when it was never written."""
