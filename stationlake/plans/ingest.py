@@ -21,7 +21,7 @@ WITH listed AS (
          max(last_modified) AS last_modified
   FROM listed WHERE snapshot_date IS NOT NULL GROUP BY ALL
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY snapshot_date DESC, object_key) AS snapshot_rank
+  SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY snapshot_date DESC, object_key, object_uri) AS snapshot_rank
   FROM snaps
 )"""
 
@@ -120,7 +120,7 @@ SNAPSHOT_MEMBER_DIFF_SQL = _SNAPSHOTS_SQL + """
   SELECT bucket, object_uri AS newest_uri FROM ranked WHERE snapshot_rank = 1
 ), previous AS (
   SELECT bucket, object_uri AS previous_uri FROM (
-    SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY snapshot_date DESC, object_key) AS n
+    SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY snapshot_date DESC, object_key, object_uri) AS n
     FROM with_members WHERE snapshot_rank > 1) WHERE n = 1
 ), pairs AS (SELECT * FROM newest JOIN previous USING (bucket)
 ), last_members AS (
