@@ -51,10 +51,16 @@ def observation_delta(batch: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def merge_observations(wh: Warehouse, batch: DataFrame, table: str = "staged_observations") -> None:
-    """Append the batch's new station-days to the year-partitioned staging table."""
+def merge_observations(
+    wh: Warehouse, batch: DataFrame, table: str = "staged_observations", years: list[int] | None = None
+) -> None:
+    """Append the batch's new station-days to the year-partitioned staging table.
+
+    `years` may name a superset of the batch's years known in advance; by
+    default they are read from the batch.
+    """
     target = wh.read(table, with_year(STAGED_SCHEMA))
-    delta = observation_delta(batch, staged_target(target, batch_years(batch)))
+    delta = observation_delta(batch, staged_target(target, years if years is not None else batch_years(batch)))
     wh.append(delta, table, ["year"])
 
 

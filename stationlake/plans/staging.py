@@ -173,6 +173,26 @@ class StagingBatches:
     observations: DataFrame
     stations: DataFrame
     malformed: DataFrame
+    years: list[int] | None = None
+
+
+def chosen_members(landed: DataFrame, entries: DataFrame) -> tuple[DataFrame, str]:
+    """Members of the newest snapshot of every bucket, and a digest naming that choice.
+
+    Fails before anything is written when a chosen snapshot has no `.txt`
+    station list; at most a few offending URIs reach the driver. The digest
+    is computed on the executors (one row per bucket folded into one hash).
+    """
+    chosen = snapshots.latest_snapshot(landed).select(F.col("object_uri").alias("archive_uri"))
+    members = entries.join(broadcast_if_small(chosen), "archive_uri", "left_semi")
+    with_list = members.filter(F.col("member_path").endswith(".txt")).select("archive_uri").distinct()
+    lacking = [r.archive_uri for r in chosen.join(with_list, "archive_uri", "left_anti").limit(20).collect()]
+    if lacking:
+        raise MissingStationList(f"chosen snapshots without a station list: {lacking}")
+    digest = chosen.agg(
+        F.sha2(F.array_join(F.array_sort(F.collect_list("archive_uri")), "|"), 256).alias("d")
+    ).first().d
+    return members, (digest or "none")[:16]
 
 
 def snapshot_batches(
@@ -181,24 +201,29 @@ def snapshot_batches(
     misfiled: DataFrame,
     run_date: dt.date,
     min_year: int = MIN_FILE_YEAR,
+    wh: Warehouse | None = None,
 ) -> StagingBatches:
     """Parse and clean the newest snapshot of every bucket.
 
-    Fails before anything is written when a chosen snapshot has no `.txt`
-    station list; at most a few offending URIs reach the driver.
+    With a warehouse, the parsed lines are written once to a run table (keyed
+    by run date) and everything downstream reads that table: each file is
+    parsed once however many outputs the run writes, and a rerun after a stop
+    re-parses only when the run table was never completed.
     """
-    chosen = snapshots.latest_snapshot(landed).select(F.col("object_uri").alias("archive_uri"))
-    members = entries.join(broadcast_if_small(chosen), "archive_uri", "left_semi")
-    with_list = members.filter(F.col("member_path").endswith(".txt")).select("archive_uri").distinct()
-    lacking = [r.archive_uri for r in chosen.join(with_list, "archive_uri", "left_anti").limit(20).collect()]
-    if lacking:
-        raise MissingStationList(f"chosen snapshots without a station list: {lacking}")
+    members, digest = chosen_members(landed, entries)
     parsed = observation_files.parsed_observation_lines(members, min_year)
+    years = None
+    if wh is not None:
+        name = f"_runs/run_date={run_date.isoformat()}/snapshots={digest}/parsed_lines"
+        if not wh.exists(name):
+            wh.replace(parsed, name)
+        parsed = wh.read(name)
+        years = [r.y for r in parsed.select(F.year("date").alias("y")).distinct().collect()]
     rows = observation_files.observation_rows(parsed, run_date)
     observations = clean_observations(rows, misfiled, run_date, min_year)
     stations = station_list.read_station_list(members, run_date)
     malformed = observation_files.malformed_lines(parsed).withColumn("load_date", F.lit(run_date).cast("date"))
-    return StagingBatches(observations, stations, malformed)
+    return StagingBatches(observations, stations, malformed, years)
 
 
 def stage_snapshot_run(
@@ -211,14 +236,15 @@ def stage_snapshot_run(
 ) -> DataFrame:
     """Stage the newest snapshots into `wh` and return the staging table.
 
-    Writes, in order: the malformed-line quarantine (the run's load_date
-    partition, replaced), the new station-days (insert-only), the new
-    stations (insert-only). Every write is idempotent, so rerunning after a
-    stop anywhere in between ends as one uninterrupted run.
+    Writes, in order: the parsed lines of the run, the malformed-line
+    quarantine (the run's load_date partition, replaced), the new
+    station-days (insert-only), the new stations (insert-only). Every write
+    is idempotent, so rerunning after a stop anywhere in between ends as one
+    uninterrupted run.
     """
-    batches = snapshot_batches(landed, entries, misfiled, resolve_run_date(run_date), min_year)
+    batches = snapshot_batches(landed, entries, misfiled, resolve_run_date(run_date), min_year, wh)
     wh.overwrite(batches.malformed, QUARANTINE, ["load_date"])
-    merge.merge_observations(wh, batches.observations, STAGING)
+    merge.merge_observations(wh, batches.observations, STAGING, batches.years)
     merge.merge_stations(wh, batches.stations, STATIONS)
     return read_staging(wh)
 
