@@ -145,3 +145,30 @@ def available_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 AVAILABLE_YEARS_SQL = "SELECT DISTINCT CAST(year(date) AS INTEGER) AS year FROM staged_observations"
+
+
+def monthly_average_from_families(
+    spark: SparkSession, folder: str, run_date: dt.date | None = None, states: tuple[str, ...] = REPORT_STATES
+) -> DataFrame:
+    """Monthly station averages computed the way the warehouse model computes them.
+
+    Each family's rows are stacked into a distinct set (load stamp dropped),
+    the seven sets are re-joined on record_id with temperature driving, the
+    report states are kept on the temperature side, and the daily values are
+    averaged per station, state, year and month. Where staging holds one row
+    per station-day this equals `monthly_average`; keys repeated with
+    different values weigh in as the joins multiply them.
+    """
+    run_date = resolve_run_date(run_date)
+    rows = fam.all_family_rows(tables.staged(spark, folder), run_date)
+    stacked = {f: fam.union_distinct(t, f) for f, t in rows.items()}
+    wide = fam.reassemble(stacked).filter(F.col("state").isin(list(states)))
+    return monthly_op(wide, run_date, states, distinct_rows=False)
+
+
+MONTHLY_AVERAGE_FROM_FAMILIES_SQL = (
+    "WITH wide AS ("
+    + REASSEMBLE_FAMILIES_SQL
+    + "), rows_in_scope AS (SELECT * FROM wide)"
+    + MONTHLY_SELECT_SQL
+)

@@ -234,3 +234,44 @@ def test_archive_members_round_trip(spark):
     expected = [(n, p, d) for n in sorted(members) for p, d in members[n]]
     assert [(os.path.basename(r.archive_uri), r.member_path, bytes(r.content)) for r in got] == expected
     assert len({r.member_index for r in got}) == 4
+
+
+def test_run_date_defaults_to_melbourne_calendar():
+    from zoneinfo import ZoneInfo
+
+    from stationlake.session import melbourne_today, resolve_run_date
+
+    now = dt.datetime.now(ZoneInfo("Australia/Melbourne")).date()
+    assert melbourne_today() in (now, now + dt.timedelta(days=1))
+    assert resolve_run_date("2024-02-29") == D(2024, 2, 29)
+    assert resolve_run_date(D(2020, 1, 1)) == D(2020, 1, 1)
+
+
+def test_reconciliation_year_range(spark):
+    rows = [staged_row("A", D(2012, 1, 1)), staged_row("A", D(2023, 12, 31)), staged_row("A", D(2024, 1, 1))]
+    staged = spark.createDataFrame(rows, STAGED_SCHEMA).unionByName(
+        spark.createDataFrame([staged_row("A", D(2024, 1, 1))], STAGED_SCHEMA)
+    )
+    families = all_family_rows(staged, RUN_DATE)
+    one_year = {r.family: r.matches for r in quality.reconcile_counts(staged, families, (2023, 2023)).collect()}
+    assert all(one_year.values()) and len(one_year) == 7
+    span = {r.family: (r.staging_rows, r.family_rows) for r in quality.reconcile_counts(staged, families, (2012, 2024)).collect()}
+    assert span["rain"] == (4, 3)
+
+
+def test_snapshot_listing_from_files(spark):
+    from stationlake.sources.snapshots import latest_snapshot, listed_snapshot_files
+
+    root = fresh_folder(spark, "test-landing").removeprefix("file:")
+    # Made-up landed files: two snapshots, a re-uploaded older one and a partial upload.
+    for name in ("x_2024-01-09.tgz", "x_2024-02-10.tgz", "x_2024-02-10.tgz.part", "notes.json"):
+        os.makedirs(os.path.join(root, "bucket-a", "landing"), exist_ok=True)
+        with open(os.path.join(root, "bucket-a", "landing", name), "wb") as fh:
+            fh.write(b"x")
+    os.utime(os.path.join(root, "bucket-a", "landing", "x_2024-01-09.tgz"))
+    listing = listed_snapshot_files(spark, root)
+    assert {r.object_key for r in listing.collect()} == {
+        "landing/x_2024-01-09.tgz", "landing/x_2024-02-10.tgz", "landing/x_2024-02-10.tgz.part", "landing/notes.json"
+    }
+    chosen = latest_snapshot(listing).collect()
+    assert [(r.bucket, r.snapshot_date) for r in chosen] == [("bucket-a", D(2024, 2, 10))]
