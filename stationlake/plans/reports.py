@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.operators import series
+from stationlake.operators.joins import broadcast_if_small
 from stationlake.schemas import MEASUREMENTS
 from stationlake.sources import tables
 
@@ -248,7 +249,9 @@ def reading_anomaly_flags(spark: SparkSession, folder: str, z: float = 4.0, jump
         *[F.avg(c).alias(f"_m_{c}") for c in checked],
         *[F.stddev_samp(c).alias(f"_s_{c}") for c in checked],
     )
-    joined = keyed.join(clim, ["station_name", "state", "cal_month"])
+    # One row per station, state and calendar month: shipped to the rows after a
+    # size check, so a hot station's rows are never shuffled for this join.
+    joined = keyed.join(broadcast_if_small(clim), ["station_name", "state", "cal_month"])
     outliers = [
         F.when(F.abs(F.col(c) - F.col(f"_m_{c}")) > F.lit(z) * F.col(f"_s_{c}"), F.lit(c)) for c in checked
     ]
