@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationlake.schemas import MEASUREMENTS, NON_NEGATIVE_MEASUREMENTS
+from stationlake.schemas import NON_NEGATIVE_MEASUREMENTS
 
 # Leading or trailing white space of any kind, tabs included.
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -94,18 +94,5 @@ def passes_validation() -> Column:
     return cond
 
 
-def null_safe_key_condition(left, right, keys: list[str]) -> Column:
-    """Join condition equating the keys of two frames, NULL matching NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def date_literal(d: dt.date) -> Column:
     return F.lit(d).cast("date")
-
-
-def measurement_columns() -> list[Column]:
-    return [F.col(m) for m in MEASUREMENTS]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.columns import date_literal, record_id, temperature_range
 from stationlake.operators.joins import anti_join_null_safe
-from stationlake.schemas import FAMILIES, MEASUREMENTS, TEMPERATURE_RANGE, family_columns, family_value_columns
+from stationlake.schemas import FAMILIES, MEASUREMENTS, TEMPERATURE_RANGE, family_value_columns
 
 
 def family_rows(staged: DataFrame, family: str, run_date: dt.date) -> DataFrame:
@@ -79,7 +79,3 @@ def reassemble(families: dict[str, DataFrame]) -> DataFrame:
     return wide.select(
         "record_id", "station_name", "date", "state", *MEASUREMENTS, TEMPERATURE_RANGE
     )
-
-
-def family_select(df: DataFrame, family: str) -> DataFrame:
-    return df.select(*family_columns(family))

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.operators.joins import anti_join_null_safe
-from stationlake.schemas import MEASUREMENTS, OBSERVATION_KEY, STATION_COLUMNS, STATION_SCHEMA, STORED_STAGED_COLUMNS, with_year, STAGED_SCHEMA
+from stationlake.schemas import (
+    MEASUREMENTS,
+    OBSERVATION_KEY,
+    STAGED_SCHEMA,
+    STATION_COLUMNS,
+    STATION_SCHEMA,
+    STORED_STAGED_COLUMNS,
+    with_year,
+)
 from stationlake.sources.warehouse import Warehouse
 
 # More distinct years than this in one batch disables the target-scan pruning.

@@ -91,6 +91,30 @@ def ignored_corrections(
     return merge.ignored_corrections(batch, tables.staged(spark, folder))
 
 
+IGNORED_CORRECTIONS_SQL = (
+    "WITH batch AS (" + CLEAN_OBSERVATIONS_SQL + """),
+s AS (SELECT DISTINCT station_name, date, evapo_transpiration, rain, pan_evaporation, maximum_temperature,
+        minimum_temperature, maximum_relative_humidity, minimum_relative_humidity, average_10m_wind_speed,
+        solar_radiation, state, load_date FROM staged_observations WHERE station_name IS NOT NULL),
+p AS (
+  SELECT s.station_name, s.date, s.load_date AS staged_load_date, list_filter([
+    CASE WHEN s.evapo_transpiration IS DISTINCT FROM b.evapo_transpiration THEN 'evapo_transpiration' END,
+    CASE WHEN s.rain IS DISTINCT FROM b.rain THEN 'rain' END,
+    CASE WHEN s.pan_evaporation IS DISTINCT FROM b.pan_evaporation THEN 'pan_evaporation' END,
+    CASE WHEN s.maximum_temperature IS DISTINCT FROM b.maximum_temperature THEN 'maximum_temperature' END,
+    CASE WHEN s.minimum_temperature IS DISTINCT FROM b.minimum_temperature THEN 'minimum_temperature' END,
+    CASE WHEN s.maximum_relative_humidity IS DISTINCT FROM b.maximum_relative_humidity
+         THEN 'maximum_relative_humidity' END,
+    CASE WHEN s.minimum_relative_humidity IS DISTINCT FROM b.minimum_relative_humidity
+         THEN 'minimum_relative_humidity' END,
+    CASE WHEN s.average_10m_wind_speed IS DISTINCT FROM b.average_10m_wind_speed THEN 'average_10m_wind_speed' END,
+    CASE WHEN s.solar_radiation IS DISTINCT FROM b.solar_radiation THEN 'solar_radiation' END,
+    CASE WHEN s.state IS DISTINCT FROM b.state THEN 'state' END], lambda x: x IS NOT NULL) AS changed
+  FROM s JOIN batch b ON b.station_name = s.station_name AND b.date = s.date)
+SELECT * FROM p WHERE len(changed) > 0"""
+)
+
+
 def new_year_partitions(spark: SparkSession, folder: str, min_year: int = MIN_FILE_YEAR) -> DataFrame:
     """Years the cleaned batch brings that staging does not hold yet, with their row counts."""
     batch = clean_observations(

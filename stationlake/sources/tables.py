@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationlake.schemas import DEFAULT_MISFILED_PAIRS, MISFILED_SCHEMA
 
@@ -47,17 +46,15 @@ def archive_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def misfiled(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "misfiled_stations")
+    """The folder's misfiled pairs, or the built-in pairs when it ships no pair table."""
+    path = f"{folder.rstrip('/')}/misfiled_stations.parquet"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.read.parquet(path)
+    return default_misfiled(spark)
 
 
 def default_misfiled(spark: SparkSession) -> DataFrame:
-    """The built-in misfiled pairs, for feeds that ship no pair table."""
+    """The built-in misfiled pairs."""
     return spark.createDataFrame(DEFAULT_MISFILED_PAIRS, MISFILED_SCHEMA)
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def utc_timestamp(c: str):
-    return F.col(c).cast("timestamp")

@@ -105,3 +105,60 @@ def test_scans_read_only_needed_columns(spark):
 def test_no_python_in_report_plans(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def _staged_with(spark, rows):
+    from stationlake.schemas import STAGED_SCHEMA
+
+    return spark.createDataFrame(rows, STAGED_SCHEMA)
+
+
+def test_anomaly_flags_find_a_planted_reading(spark, monkeypatch):
+    import datetime as dt
+
+    from stationlake.plans import reports as rep
+
+    # Made-up station: thirty Januaries of mild days, one of them with a 60 degree maximum.
+    rows = []
+    for year in range(1990, 2020):
+        for day in range(1, 29):
+            mx = 25.0 + (day % 5) + (35.0 if (year, day) == (2005, 14) else 0.0)
+            rows.append(("PLANTED", dt.date(year, 1, day), 5.0, 1.0, 6.0, mx, 12.0, 80.0, 40.0, 3.0, 20.0, "VIC",
+                         dt.date(2020, 2, 1)))
+    staged = _staged_with(spark, rows)
+    monkeypatch.setattr(rep.tables, "staged", lambda s, f: staged)
+    flags = rep.reading_anomaly_flags(spark, "unused").collect()
+    flagged = {(r.date, tuple(r.seasonal_outliers), r.temperature_jump) for r in flags}
+    assert (dt.date(2005, 1, 14), ("maximum_temperature",), True) in flagged
+    assert all(r.date in (dt.date(2005, 1, 14), dt.date(2005, 1, 15)) for r in flags)
+
+
+def test_imputation_recovers_held_out_values(spark, monkeypatch):
+    import datetime as dt
+
+    from stationlake.plans import stations as st
+
+    # Made-up neighbours 20 km apart with the same daily rain; one station's rain is held out on some days.
+    register = spark.createDataFrame(
+        [("000001", "VIC", "1", "NEAR A", None, -37.0, 145.0, dt.date(2020, 1, 1)),
+         ("000002", "VIC", "1", "NEAR B", None, -37.18, 145.0, dt.date(2020, 1, 1))],
+        "station_id string, state string, district_code string, station_name string, station_since date, "
+        "latitude double, longitude double, load_date date",
+    )
+    rows, held = [], {}
+    for i in range(60):
+        day = dt.date(2023, 3, 1) + dt.timedelta(days=i)
+        rain = float(i % 7)
+        rows.append(("NEAR A", day, 5.0, rain, 6.0, 25.0, 12.0, 80.0, 40.0, 3.0, 20.0, "VIC", dt.date(2023, 6, 1)))
+        hidden = i % 10 == 3
+        if hidden:
+            held[day] = rain
+        rows.append(("NEAR B", day, 5.0, None if hidden else rain, 6.0, 25.0, 12.0, 80.0, 40.0, 3.0, 20.0, "VIC",
+                     dt.date(2023, 6, 1)))
+    staged = _staged_with(spark, rows)
+    monkeypatch.setattr(st.tables, "staged", lambda s, f: staged)
+    monkeypatch.setattr(st.tables, "register", lambda s, f: register)
+    out = st.impute_missing_measurements(spark, "unused").collect()
+    estimates = {r.date: r.estimate for r in out if r.station_name == "NEAR B" and r.measurement == "rain"}
+    assert estimates.keys() == held.keys()
+    assert all(abs(estimates[d] - held[d]) < 1e-9 for d in held)

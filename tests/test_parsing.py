@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from conftest import data_dir
@@ -196,3 +197,60 @@ def test_station_fixed_width_fields(spark):
     assert rows[2].station_since is None and rows[2].latitude is None and rows[2].station_name == "ALPHA FIELD\tSOUTH"
     conflicts = station_list.station_id_conflicts(station_list.read_station_list(df, RUN_DATE)).collect()
     assert [(c.station_id, c.lines, c.distinct_rows, c.first_line) for c in conflicts] == [("001234", 2, 2, 1)]
+
+
+def test_ingest_stats_match_python(spark):
+    from stationlake.plans import ingest
+
+    folder = data_dir("odd")
+    table = pq.read_table(f"{folder}/archive_entries.parquet").to_pylist()
+    expected = {}
+    for e in table:
+        path, uri = e["member_path"], e["archive_uri"]
+        s = expected.setdefault(uri, [0, 0, 0, 0, 0, 0, 0])
+        year = path[-10:-6]
+        included = path.endswith(".csv") and year.isdigit() and int(year) >= 2012
+        s[0] += 1
+        s[1] += path.endswith(".csv")
+        s[2] += path.endswith(".txt")
+        s[3] += included
+        s[4] += len(e["content"])
+        if included:
+            for _, _, _, reason in python_parse_csv(e["content"]):
+                s[5 if reason is None else 6] += 1
+    got = {
+        r.archive_uri: [r.members, r.csv_members, r.station_lists, r.included_csv, r.content_bytes, r.parsed_lines,
+                        r.malformed_lines]
+        for r in ingest.snapshot_ingest_stats(spark, folder).collect()
+    }
+    assert got == expected
+
+
+def test_stage_snapshot_equals_merge_of_python_parse(spark):
+    """The staged table equals staging plus the cleaned new days of the newest snapshot, parsed in Python."""
+    from stationlake.operators.cleaning import clean_observations
+    from stationlake.operators.merge import observation_delta
+    from stationlake.plans import staging
+    from stationlake.schemas import READINGS_SCHEMA, STORED_STAGED_COLUMNS
+    from stationlake.sources import snapshots, tables
+
+    folder = data_dir("sf0.001")
+    newest = {r.object_uri for r in snapshots.latest_snapshot(tables.landed(spark, folder)).collect()}
+    table = pq.read_table(f"{folder}/archive_entries.parquet").to_pylist()
+    rows = []
+    for e in table:
+        path = e["member_path"]
+        year = path[-10:-6]
+        if e["archive_uri"] not in newest or not (path.endswith(".csv") and year.isdigit() and int(year) >= 2012):
+            continue
+        for no, _, fields, reason in python_parse_csv(e["content"]):
+            if reason is None:
+                rows.append((e["member_index"], path, no, *fields, path.split("/")[1].upper()))
+    parsed = spark.createDataFrame(rows, READINGS_SCHEMA)
+    batch = clean_observations(parsed, tables.misfiled(spark, folder), RUN_DATE)
+    staged = tables.staged(spark, folder)
+    expected = staged.withColumn("year", F.year("date")).select(*STORED_STAGED_COLUMNS).unionByName(
+        observation_delta(batch, staged)
+    )
+    got = staging.stage_snapshot(spark, folder, RUN_DATE)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
