@@ -51,25 +51,27 @@ class Warehouse:
         self._write(df, name, "append", partition_by)
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Replace the table. With partition columns, only the partitions present
-        in `df` are replaced (dynamic partition overwrite)."""
-        self._write(df, name, "overwrite", partition_by)
+        """Replace the partitions present in `df` and keep the others (dynamic overwrite).
+
+        Without partition columns this replaces the whole table.
+        """
+        self._write(df, name, "overwrite", partition_by, "dynamic")
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Replace the whole table, all partitions included."""
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        try:
-            self._write(df, name, "overwrite", partition_by)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        self._write(df, name, "overwrite", partition_by, "static")
 
-    def _write(self, df: DataFrame, name: str, mode: str, partition_by: list[str] | None) -> None:
+    def _write(
+        self, df: DataFrame, name: str, mode: str, partition_by: list[str] | None, overwrite_mode: str | None = None
+    ) -> None:
         if partition_by:
             # Rebalance on the partition columns: AQE splits hot partitions and
             # merges small ones, so each year gets a few right-sized files
             # instead of one file per task and year, or one huge task per year.
             df = df.hint("rebalance", *partition_by)
         writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        if overwrite_mode:
+            writer = writer.option("partitionOverwriteMode", overwrite_mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
