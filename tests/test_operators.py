@@ -230,10 +230,11 @@ def test_archive_members_round_trip(spark):
                 info = tarfile.TarInfo(path)
                 info.size = len(data)
                 tar.addfile(info, io.BytesIO(data))
-    got = archive_members(spark, folder).orderBy("member_index").collect()
     expected = [(n, p, d) for n in sorted(members) for p, d in members[n]]
-    assert [(os.path.basename(r.archive_uri), r.member_path, bytes(r.content)) for r in got] == expected
-    assert len({r.member_index for r in got}) == 4
+    for stream in (True, False):
+        got = archive_members(spark, folder, stream=stream).orderBy("member_index").collect()
+        assert [(os.path.basename(r.archive_uri), r.member_path, bytes(r.content)) for r in got] == expected
+        assert len({r.member_index for r in got}) == 4
 
 
 def test_run_date_defaults_to_melbourne_calendar():

@@ -254,3 +254,27 @@ def test_stage_snapshot_equals_merge_of_python_parse(spark):
     )
     got = staging.stage_snapshot(spark, folder, RUN_DATE)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_merge_stations_equals_python(spark):
+    from stationlake.plans import staging
+    from stationlake.sources import snapshots, tables
+
+    folder = data_dir("odd")
+    newest = {r.object_uri for r in snapshots.latest_snapshot(tables.landed(spark, folder)).collect()}
+    table = pq.read_table(f"{folder}/archive_entries.parquet").to_pylist()
+    last = {}
+    for e in table:
+        if e["archive_uri"] in newest and e["member_path"].endswith(".txt"):
+            if e["archive_uri"] not in last or e["member_index"] > last[e["archive_uri"]]["member_index"]:
+                last[e["archive_uri"]] = e
+    batch = sorted((uri, *row) for uri, e in last.items() for row in python_station_rows(e["content"]))
+    register = [tuple(r) for r in tables.register(spark, folder).collect()]
+    known = {r[0] for r in register}
+    first = {}
+    for uri, no, sid, *rest in batch:
+        if sid is not None and sid not in first:
+            first[sid] = (sid, *rest, RUN_DATE)
+    expected = register + [row for sid, row in first.items() if sid not in known]
+    got = [tuple(r) for r in staging.merge_stations(spark, folder, RUN_DATE).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
