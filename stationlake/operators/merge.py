@@ -64,11 +64,14 @@ def merge_observations(
 ) -> None:
     """Append the batch's new station-days to the year-partitioned staging table.
 
-    `years` may name a superset of the batch's years known in advance; by
-    default they are read from the batch.
+    `years`, a superset of the batch's years, limits the target scan to those
+    year partitions. Callers pass it when it is cheap to know (read from a
+    written batch, or from the raw feed's dates); without it the whole target
+    is scanned, which reads only the two key columns and the partition column
+    and costs less than computing the batch a second time.
     """
     target = wh.read(table, with_year(STAGED_SCHEMA))
-    delta = observation_delta(batch, staged_target(target, years if years is not None else batch_years(batch)))
+    delta = observation_delta(batch, staged_target(target, years))
     wh.append(delta, table, ["year"])
 
 

@@ -52,8 +52,10 @@ def merge_observations(
     """Merge the cleaned feed into staging, insert-only, and return the table."""
     run_date = resolve_run_date(run_date)
     wh = seed_warehouse(spark, folder, "merge-observations")
-    batch = clean_observations(tables.readings(spark, folder), tables.misfiled(spark, folder), run_date, min_year)
-    merge.merge_observations(wh, batch, STAGING)
+    readings = tables.readings(spark, folder)
+    batch = clean_observations(readings, tables.misfiled(spark, folder), run_date, min_year)
+    # The feed's years are a superset of the cleaned batch's, read without the dedup shuffle.
+    merge.merge_observations(wh, batch, STAGING, merge.batch_years(readings))
     return read_staging(wh)
 
 
