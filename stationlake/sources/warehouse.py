@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 # Upper bound on rows per written file, so a hot partition never yields one huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Columns rows are clustered on inside each written file, when a table has them.
+CLUSTER_COLUMNS = ("station_name", "date")
 
 
 class Warehouse:
@@ -69,6 +71,11 @@ class Warehouse:
             # merges small ones, so each year gets a few right-sized files
             # instead of one file per task and year, or one huge task per year.
             df = df.hint("rebalance", *partition_by)
+        cluster = [c for c in CLUSTER_COLUMNS if c in df.columns]
+        if cluster:
+            # Sorted files give Parquet row groups tight station and date
+            # ranges, so station- or date-filtered reads skip most of them.
+            df = df.sortWithinPartitions(*(partition_by or []), *cluster)
         writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if overwrite_mode:
             writer = writer.option("partitionOverwriteMode", overwrite_mode)

@@ -276,3 +276,16 @@ def test_snapshot_listing_from_files(spark):
     }
     chosen = latest_snapshot(listing).collect()
     assert [(r.bucket, r.snapshot_date) for r in chosen] == [("bucket-a", D(2024, 2, 10))]
+
+
+def test_written_files_are_clustered_by_station_and_date(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    wh = Warehouse(spark, fresh_folder(spark, "test-cluster"))
+    rows = [staged_row(f"S{i % 7}", D(2023, 1 + i % 12, 1 + i % 28)) for i in range(300)]
+    wh.replace(spark.createDataFrame(rows, STAGED_SCHEMA).repartition(3), "t", None)
+    for path in glob.glob(wh.path("t").removeprefix("file:") + "/*.parquet"):
+        keys = [(r["station_name"], r["date"]) for r in pq.read_table(path).to_pylist()]
+        assert keys == sorted(keys)
