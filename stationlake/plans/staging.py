@@ -73,6 +73,12 @@ MERGE_OBSERVATIONS_SQL = (
 )
 
 
+MONTHLY_AVERAGE_AFTER_MERGE_SQL = (
+    "WITH merged AS (" + MERGE_OBSERVATIONS_SQL + "), "
+    "rows_in_scope AS (SELECT DISTINCT * EXCLUDE (load_date, year) FROM merged)"
+)
+
+
 def merge_delta_observations(
     spark: SparkSession, folder: str, run_date: dt.date | None = None, min_year: int = MIN_FILE_YEAR
 ) -> DataFrame:
