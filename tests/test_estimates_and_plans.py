@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from stationlake.operators.cleaning import dedup_keep_first
 from stationlake.operators.merge import staged_target
 from stationlake.plans import reports, stations

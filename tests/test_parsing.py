@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from stationlake.schemas import MEASUREMENTS
 from stationlake.sources import observation_files, station_list
 
