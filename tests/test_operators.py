@@ -289,3 +289,30 @@ def test_written_files_are_clustered_by_station_and_date(spark):
     for path in glob.glob(wh.path("t").removeprefix("file:") + "/*.parquet"):
         keys = [(r["station_name"], r["date"]) for r in pq.read_table(path).to_pylist()]
         assert keys == sorted(keys)
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    from helpers import data_dir
+    from stationlake.sources import tables
+
+    readings = tables.readings(spark, data_dir("sf0.01"))
+    n = readings.count()
+    # Made-up hot key: one station-day re-sent in many files, half as many rows again as the feed.
+    hot = (
+        spark.range(n // 2)
+        .select(
+            (F.col("id") + 10_000_000).alias("member_index"),
+            F.lit("tables/vic/hot/hot-202301.csv").alias("member_path"),
+            F.lit(14).alias("line_no"),
+            F.lit("HOT STATION").alias("station_name"),
+            F.lit(D(2023, 1, 5)).alias("date"),
+            *[F.lit(1.0).alias(m) for m in MEASUREMENTS],
+            F.lit("VIC").alias("state"),
+        )
+    )
+    feed = readings.unionByName(hot)
+    kept = cleaning.dedup_keep_first(feed).filter(F.col("station_name") == "HOT STATION").collect()
+    assert [r.member_index for r in kept] == [10_000_000]
+    rejected = cleaning.rejected_readings(feed, misfiled_df(spark, []))
+    hot_reasons = rejected.filter(F.col("station_name") == "HOT STATION").groupBy("reason").count().collect()
+    assert {r.reason: r["count"] for r in hot_reasons} == {"duplicate": n // 2 - 1}
