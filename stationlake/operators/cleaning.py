@@ -17,6 +17,9 @@ from stationlake.functions.columns import date_literal, file_year, passes_valida
 from stationlake.operators.joins import broadcast_if_small
 from stationlake.schemas import MIN_FILE_YEAR, OBSERVATION_KEY, SOURCE_ORDER, STAGED_COLUMNS
 
+# Most duplicate rows one task expands from a single repeated line.
+DUPLICATE_CHUNK = 100_000
+
 
 def cutoff_file_year(readings: DataFrame, min_year: int = MIN_FILE_YEAR) -> DataFrame:
     """Keep rows from files whose name carries a year >= `min_year`.
@@ -113,18 +116,21 @@ def rejected_readings(readings: DataFrame, misfiled: DataFrame, min_year: int =
     is_first = (F.col("_first.member_index") == F.col("member_index")) & (
         F.col("_first.line_no") == F.col("line_no")
     )
-    # The first line of a key yields one kept or invalid row, its other copies
-    # are duplicates; every copy of any later line is a duplicate.
+    keys = ["member_index", "line_no", "station_name", "date", "state"]
+    # The first line of a key yields one kept or invalid row and its other
+    # copies are duplicates; every copy of any later line is a duplicate.
+    invalid = joined.filter(is_first & ~F.col("_valid")).select(*keys, F.lit("invalid").alias("reason"))
     dup_count = F.when(is_first, F.col("_copies") - 1).otherwise(F.col("_copies"))
-    outcomes = joined.select(
-        "member_index", "line_no", "station_name", "date", "state",
-        F.explode(
-            F.concat(
-                F.array_repeat(F.lit("duplicate"), dup_count.cast("int")),
-                F.when(is_first & ~F.col("_valid"), F.array(F.lit("invalid"))).otherwise(
-                    F.array().cast("array<string>")
-                ),
-            )
-        ).alias("reason"),
+    counted = joined.select(*keys, dup_count.alias("_n")).filter(F.col("_n") > 0)
+    # A line may be repeated any number of times, so its duplicate rows are
+    # produced in chunks of at most DUPLICATE_CHUNK, spread over tasks before
+    # they are expanded: no task ever materialises one line's copies whole.
+    chunks = counted.select(
+        *keys, "_n",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / DUPLICATE_CHUNK))).alias("_c"),
+    ).select(*keys, F.least(F.lit(DUPLICATE_CHUNK), F.col("_n") - F.col("_c") * DUPLICATE_CHUNK).alias("_size"), "_c")
+    duplicates = chunks.repartition("member_index", "line_no", "_c").select(
+        *keys, F.explode(F.array_repeat(F.lit("duplicate"), F.col("_size").cast("int"))).alias("reason")
     )
+    outcomes = invalid.unionByName(duplicates)
     return too_old.unionByName(misfiled_rows).unionByName(outcomes)

@@ -316,3 +316,17 @@ def test_hot_key_holding_a_third_of_rows(spark):
     rejected = cleaning.rejected_readings(feed, misfiled_df(spark, []))
     hot_reasons = rejected.filter(F.col("station_name") == "HOT STATION").groupBy("reason").count().collect()
     assert {r.reason: r["count"] for r in hot_reasons} == {"duplicate": n // 2 - 1}
+
+
+def test_one_line_repeated_a_third_of_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "DUPLICATE_CHUNK", 1000)
+    base = [reading(1, 14, "ALPHA", D(2023, 5, 1), "VIC"), reading(2, 14, "BETA", D(2023, 5, 1), "VIC", rain=-1.0)]
+    copies = spark.range(4500).select(
+        F.lit(3).cast("long").alias("member_index"), F.lit("tables/vic/s/s-202305.csv").alias("member_path"),
+        F.lit(14).alias("line_no"), F.lit("GAMMA").alias("station_name"), F.lit(D(2023, 5, 2)).alias("date"),
+        *[F.lit(1.0).alias(m) for m in MEASUREMENTS], F.lit("VIC").alias("state"),
+    )
+    feed = readings_df(spark, base).unionByName(copies)
+    rejected = cleaning.rejected_readings(feed, misfiled_df(spark, []))
+    counts = {(r.station_name, r.reason): r["count"] for r in rejected.groupBy("station_name", "reason").count().collect()}
+    assert counts == {("GAMMA", "duplicate"): 4499, ("BETA", "invalid"): 1}
