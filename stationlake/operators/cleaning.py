@@ -122,15 +122,20 @@ def rejected_readings(readings: DataFrame, misfiled: DataFrame, min_year: int =
     invalid = joined.filter(is_first & ~F.col("_valid")).select(*keys, F.lit("invalid").alias("reason"))
     dup_count = F.when(is_first, F.col("_copies") - 1).otherwise(F.col("_copies"))
     counted = joined.select(*keys, dup_count.alias("_n")).filter(F.col("_n") > 0)
-    # A line may be repeated any number of times, so its duplicate rows are
-    # produced in chunks of at most DUPLICATE_CHUNK, spread over tasks before
-    # they are expanded: no task ever materialises one line's copies whole.
-    chunks = counted.select(
+    # A line may be repeated any number of times. Lines with up to
+    # DUPLICATE_CHUNK copies expand in place; larger ones are cut into chunks
+    # of at most DUPLICATE_CHUNK that are spread over tasks before they are
+    # expanded, so no task ever materialises one line's copies whole.
+    small = counted.filter(F.col("_n") <= DUPLICATE_CHUNK).select(
+        *keys, F.explode(F.array_repeat(F.lit("duplicate"), F.col("_n").cast("int"))).alias("reason")
+    )
+    chunks = counted.filter(F.col("_n") > DUPLICATE_CHUNK).select(
         *keys, "_n",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / DUPLICATE_CHUNK))).alias("_c"),
     ).select(*keys, F.least(F.lit(DUPLICATE_CHUNK), F.col("_n") - F.col("_c") * DUPLICATE_CHUNK).alias("_size"), "_c")
-    duplicates = chunks.repartition("member_index", "line_no", "_c").select(
+    large = chunks.repartition("member_index", "line_no", "_c").select(
         *keys, F.explode(F.array_repeat(F.lit("duplicate"), F.col("_size").cast("int"))).alias("reason")
     )
+    duplicates = small.unionByName(large)
     outcomes = invalid.unionByName(duplicates)
     return too_old.unionByName(misfiled_rows).unionByName(outcomes)
