@@ -278,3 +278,27 @@ def test_merge_stations_equals_python(spark):
     expected = register + [row for sid, row in first.items() if sid not in known]
     got = [tuple(r) for r in staging.merge_stations(spark, folder, RUN_DATE).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_station_id_conflicts_match_python(spark):
+    from stationlake.plans import ingest
+
+    folder = data_dir("odd")
+    table = pq.read_table(f"{folder}/archive_entries.parquet").to_pylist()
+    last = {}
+    for e in table:
+        if e["member_path"].endswith(".txt"):
+            if e["archive_uri"] not in last or e["member_index"] > last[e["archive_uri"]]["member_index"]:
+                last[e["archive_uri"]] = e
+    groups = {}
+    for uri, e in last.items():
+        for no, sid, *attrs in python_station_rows(e["content"]):
+            if sid is not None:
+                groups.setdefault((uri, sid), []).append((no, tuple(attrs)))
+    expected = sorted(
+        (uri, sid, len(rows), len({a for _, a in rows}), min(n for n, _ in rows))
+        for (uri, sid), rows in groups.items()
+        if len(rows) > 1
+    )
+    got = sorted(tuple(r) for r in ingest.station_id_conflicts(spark, folder).collect())
+    assert got == expected
