@@ -37,29 +37,29 @@ def _summed(report: DataFrame, test: str, with_column: bool) -> DataFrame:
     return report.filter(F.col("test") == test).groupBy(*keys).agg(F.sum("failures").cast("long").alias("failures"))
 
 
-def _checks(spark: SparkSession, folder: str, run_date: dt.date | None) -> DataFrame:
+def _checks(spark: SparkSession, folder: str, run_date: dt.date | None, test: str) -> DataFrame:
     families, monthly = _models(spark, folder, run_date)
-    return quality.quality_report(families, monthly, by_year=False)
+    return quality.quality_report(families, monthly, by_year=False, only={test})
 
 
 def check_not_null(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """NULL counts in the columns each warehouse table promises to fill."""
-    return _summed(_checks(spark, folder, run_date), "not_null", True)
+    return _summed(_checks(spark, folder, run_date, "not_null"), "not_null", True)
 
 
 def check_unique_record_id(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Repeated record keys per family table."""
-    return _summed(_checks(spark, folder, run_date), "unique", False)
+    return _summed(_checks(spark, folder, run_date, "unique"), "unique", False)
 
 
 def check_non_negative(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Negative values in measurement and average columns."""
-    return _summed(_checks(spark, folder, run_date), "non_negative", True)
+    return _summed(_checks(spark, folder, run_date, "non_negative"), "non_negative", True)
 
 
 def check_state_in_set(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Rows whose state is not an accepted state code."""
-    return _summed(_checks(spark, folder, run_date), "in_set", False)
+    return _summed(_checks(spark, folder, run_date, "in_set"), "in_set", False)
 
 
 def quality_report(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
