@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -96,3 +98,12 @@ def passes_validation() -> Column:
 
 def date_literal(d: dt.date) -> Column:
     return F.lit(d).cast("date")
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once per row.
+
+    An expression used inside the lambda of a higher-order function is computed
+    again for every element; a lambda's own argument isn't.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))

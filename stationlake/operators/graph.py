@@ -1,11 +1,11 @@
-"""Connected components of an id-to-attribute graph, by min-label propagation.
-
-Ids sharing an attribute value (here a normalised station name) are linked.
-Each round moves the smallest label two hops (id -> value -> id) with two
-grouped aggregates and a join, all partitioned by key. Labels are written to
-the shared checkpoint folder every round, so lineage stays short and a lost
-executor costs one round, not the whole history. The loop ends when a round
-changes no label; only that yes/no reaches the driver.
+"""Connected components of large graphs.
+
+Edges are rewired by alternating star rounds: a large-star step points every
+neighbour above a node at the smallest node it knows, a small-star step does
+the same below it. Both keep the components as they are and shorten paths
+geometrically, so the number of rounds grows with the logarithm of the longest
+chain. Rounds are checkpointed to the shared folder, so a lost executor costs
+one round; only a count and a checksum reach the driver.
 """
 
 from __future__ import annotations
@@ -13,33 +13,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    pairs = F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))
+    return edges.join(least, "u").select(F.inline(pairs)).filter("u > v").distinct()
+
+
+def connected_components(edges: DataFrame, source: str = "source", target: str = "target") -> DataFrame:
+    """(node, component) for every node of an edge; the component is its smallest node.
+
+    Edges have no direction. Edges with a NULL end and loops link nothing; a
+    node that appears in no other edge is not returned.
+    """
+    a, b = F.col(source), F.col(target)
+    stars = (
+        edges.filter(a != b)
+        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .distinct()
+        .checkpoint()
+    )
+    mark = None
+    while True:
+        checksum = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        now = tuple(stars.agg(F.count(F.lit(1)), checksum).first())
+        if now == mark or now[0] == 0:
+            break
+        mark = now
+        stars = _small_star(_large_star(stars)).checkpoint()
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    )
 
 
-def min_label_components(edges: DataFrame, id_col: str = "id", value_col: str = "value") -> DataFrame:
-    """(id, group_id): the smallest id in each id's connected component.
+def shared_value_components(rows: DataFrame, id_col: str = "id", value_col: str = "value") -> DataFrame:
+    """(id, group_id): ids linked by equal values, transitively; group_id is the smallest id.
 
-    `edges` holds (id, value) rows; ids without any value form components of
-    their own. Raises when `MAX_ROUNDS` rounds do not converge.
+    Every id of a value is linked to the value's smallest id, so a value
+    shared by many ids adds one edge for each of them, not one for each pair.
+    Ids without any value form groups of their own.
     """
-    links = edges.select(F.col(id_col).alias("id"), F.col(value_col).alias("value")).distinct()
-    linked = links.filter(F.col("value").isNotNull()).checkpoint()
-    labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        by_value = linked.join(labels, "id").groupBy("value").agg(F.min("label").alias("value_label"))
-        offered = linked.join(by_value, "value").groupBy("id").agg(F.min("value_label").alias("offered"))
-        updated = (
-            labels.join(offered, "id", "left")
-            .select(
-                "id",
-                F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("_new"),
-                F.col("label").alias("_old"),
-            )
-            .withColumnRenamed("_new", "label")
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("label") != F.col("_old")).limit(1).count() > 0
-        labels = updated.select("id", "label")
-        if not changed:
-            return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
+    links = rows.select(F.col(id_col).alias("id"), F.col(value_col).alias("value")).distinct()
+    hubs = links.filter("value IS NOT NULL").groupBy("value").agg(F.min("id").alias("hub"))
+    found = connected_components(links.join(hubs, "value"), "id", "hub")
+    ids = links.select("id").distinct()
+    return ids.join(found, ids["id"] == found["node"], "left").select(
+        "id", F.coalesce("component", "id").alias("group_id")
+    )

@@ -6,7 +6,7 @@ import datetime as dt
 import uuid
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import RUN_DATE_TIME_ZONE
 
@@ -61,6 +61,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """`df` as a Parquet table of its own in the shared folder.
+
+    Later steps read the table instead of computing `df` again, and a lost
+    executor takes none of it with it.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def melbourne_today() -> dt.date:
     """Today's calendar date where the feed is operated."""
     return dt.datetime.now(ZoneInfo(RUN_DATE_TIME_ZONE)).date()

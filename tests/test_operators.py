@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators import cleaning, merge, quality, series
 from stationlake.operators.families import all_family_rows, reassemble
-from stationlake.operators.graph import min_label_components
+from stationlake.operators.graph import shared_value_components
 from stationlake.operators.monthly import monthly_average
 from stationlake.schemas import MEASUREMENTS, READINGS_SCHEMA, STAGED_SCHEMA, STATION_SCHEMA
 from stationlake.session import fresh_folder
@@ -179,7 +179,7 @@ def test_components_match_union_find(spark):
         by_value.setdefault(v, i)
     expected = {i: find(i) for i, _ in edges}
     df = spark.createDataFrame(edges, "id string, value string")
-    got = {r.id: r.group_id for r in min_label_components(df).collect()}
+    got = {r.id: r.group_id for r in shared_value_components(df).collect()}
     assert got == expected
 
 
