@@ -1,8 +1,8 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 Lines are compared as sequences of lower-cased words. Each distinct line gets a
-64-bit SimHash over its words. Two lines are linked if their hashes differ in at
-most three bits and their texts are at least 80 % alike by edit distance. With
+64-bit SimHash over its distinct words, so a separator that repeats has no more weight than a word. Two lines are linked if their hashes differ in at
+most three bits and their texts are at least 80 % alike by edit distance over words. With
 three differences in five blocks, two blocks must be equal, so lines meet in
 buckets keyed by pairs of blocks. Of each connected group of lines one
 occurrence stays: the first one by document and line number.
@@ -77,10 +77,16 @@ def simhash(words: Column) -> Column:
     return bound(F.transform(words, lambda w: F.xxhash64(w)), of)
 
 
+def _word_codes(words: Column) -> Column:
+    """A text with one character for each word, so that edit distances count words and cost little."""
+    code = F.transform(words, lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0x5000)) + 0x4E00))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+
+
 def _alike(a: Column, b: Column, min_similarity: float) -> Column:
-    """Whether the edit distance of two texts is within its share of the longer one; close texts are told at little cost."""
+    """Whether two texts of word codes differ in no more than their share of the longer one."""
     most = F.floor(F.greatest(F.length(a), F.length(b)) * F.lit(1 - min_similarity) + F.lit(1e-9)).cast("int")
-    return (F.call_function("levenshtein", a, b, F.least(most, F.lit(16))) >= 0) | (F.call_function("levenshtein", a, b, most) >= 0)
+    return F.call_function("levenshtein", a, b, most) >= 0
 
 
 def _near_lines(lines: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
@@ -109,7 +115,7 @@ def _near_lines(lines: DataFrame, docs: DataFrame, min_similarity: float) -> Dat
             docs.select("doc_id", "text")
             .join(broadcast_if_small(places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "at")).alias("places"))), "doc_id")
             .select(bound(F.split("text", "\n"), lambda ls: F.transform("places", lambda p: F.struct(
-                p["line"].alias("line"), F.array_join(line_words(F.get(ls, p["at"])), " ").alias("words")))).alias("found"))
+                p["line"].alias("line"), _word_codes(line_words(F.get(ls, p["at"]))).alias("words")))).alias("found"))
             .select(F.inline("found"))
             .dropDuplicates(["line"]),
             "line-texts",
@@ -150,9 +156,12 @@ def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     doc_id count as one document, and keep or lose the same lines. NULL texts stay NULL.
     """
     split = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-    prepared = split.select("doc_id", "at", bound(line_words(F.col("raw")), lambda w: F.when(
-        F.size(w) >= MIN_WORDS, F.struct(F.xxhash64(w).alias("line"), simhash(w).alias("bits")))).alias("l"))
-    occurrences = written(prepared.filter("l IS NOT NULL").select("doc_id", "at", "l.line", "l.bits"), "lines")
+    # One row for each line that is long enough; as a generator, the hashes are computed once.
+    hashed = bound(
+        line_words(F.col("raw")),
+        lambda w: F.when(F.size(w) >= MIN_WORDS, F.array(F.struct(F.xxhash64(w).alias("line"), simhash(F.array_distinct(w)).alias("bits")))),
+    )
+    occurrences = written(split.select("doc_id", "at", F.inline(hashed)), "lines")
     lines = written(
         occurrences.groupBy("line").agg(
             F.first("bits").alias("bits"), F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")
