@@ -237,12 +237,11 @@ def reading_anomaly_flags(spark: SparkSession, folder: str, z: float = 4.0, jump
     - `seasonal_outlier`: a measurement more than `z` standard deviations
       from the station's mean for that calendar month over all years;
     - `temperature_jump`: the maximum temperature changed by more than
-      `jump` degrees from the highest maximum of the station's previous
-      reported day in the same year.
+      `jump` degrees from the station's highest maximum of the calendar
+      day before, across months and years.
     The climatology is one grouped aggregate (one row per station, state and
-    calendar month), broadcast after a size check. The day-to-day change is
-    a window over one row per station-day, split by year, so no window
-    partition holds more than 366 rows however many copies a day has.
+    calendar month), broadcast after a size check. Days meet the day
+    before by a join on the date, over one row per station-day.
     """
     staged = tables.staged(spark, folder).filter(F.col("station_name").isNotNull() & F.col("date").isNotNull())
     checked = ["rain", "maximum_temperature", "minimum_temperature", "solar_radiation", "evapo_transpiration"]
@@ -257,13 +256,9 @@ def reading_anomaly_flags(spark: SparkSession, folder: str, z: float = 4.0, jump
     outliers = [
         F.when(F.abs(F.col(c) - F.col(f"_m_{c}")) > F.lit(z) * F.col(f"_s_{c}"), F.lit(c)) for c in checked
     ]
-    # Day-to-day change on one row per station-day (at most 366 per window
-    # partition), joined back to the readings by key.
-    days = staged.groupBy("station_name", "state", "date").agg(F.max("maximum_temperature").alias("_day_max"))
-    in_year = Window.partitionBy("station_name", "state", F.year("date")).orderBy("date")
+    days = staged.groupBy("station_name", "state", "date").agg(F.max("maximum_temperature").alias("_prev_max"))
     prev = days.select(
-        F.col("station_name").alias("_pn"), F.col("state").alias("_ps"), F.col("date").alias("_pd"),
-        F.lag("_day_max").over(in_year).alias("_prev_max"),
+        F.col("station_name").alias("_pn"), F.col("state").alias("_ps"), F.date_add("date", 1).alias("_pd"), "_prev_max"
     )
     joined = joined.join(
         prev,

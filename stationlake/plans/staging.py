@@ -9,24 +9,38 @@ job there, and return the resulting table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationlake.operators import merge
 from stationlake.operators.cleaning import clean_observations
 from stationlake.operators.joins import anti_join_null_safe, broadcast_if_small
+from stationlake.operators.quality import family_tests
 from stationlake.plans.cleaning import CLEAN_OBSERVATIONS_SQL
 from stationlake.plans.models import new_warehouse
-from stationlake.schemas import MIN_FILE_YEAR, STATION_COLUMNS, STATION_SCHEMA, STORED_STAGED_COLUMNS, STAGED_SCHEMA, with_year
-from stationlake.session import resolve_run_date
+from stationlake.schemas import (
+    FAMILIES,
+    MIN_FILE_YEAR,
+    STAGED_SCHEMA,
+    STATION_COLUMNS,
+    STATION_SCHEMA,
+    STORED_STAGED_COLUMNS,
+    family_schema,
+    with_year,
+)
+from stationlake.session import resolve_run_date, written
 from stationlake.sources import observation_files, snapshots, station_list, tables
 from stationlake.sources.warehouse import Warehouse
 
 STAGING = "staged_observations"
 STATIONS = "station_register"
 QUARANTINE = "malformed_lines"
+PREPARED_TESTS = "prepared_tests"
+MISSING_LISTS = "snapshots_without_station_list"
 
 
 class MissingStationList(RuntimeError):
@@ -124,7 +138,12 @@ SELECT * FROM p WHERE len(changed) > 0"""
 
 
 def new_year_partitions(spark: SparkSession, folder: str, min_year: int = MIN_FILE_YEAR) -> DataFrame:
-    """Years the cleaned batch brings that staging does not hold yet, with their row counts."""
+    """Years the cleaned batch brings that staging does not hold yet, with their row counts.
+
+    Each new year gets an empty typed partition in the staging table and in
+    every family table of a new warehouse, and its column tests are listed in
+    the warehouse's table `PREPARED_TESTS`.
+    """
     batch = clean_observations(
         tables.readings(spark, folder), tables.misfiled(spark, folder), resolve_run_date(None), min_year
     )
@@ -134,7 +153,23 @@ def new_year_partitions(spark: SparkSession, folder: str, min_year: int = MIN_FI
     staged_years = tables.staged(spark, folder).select(F.year("date").alias("year")).filter(
         F.col("year").isNotNull()
     ).distinct()
-    return years.join(staged_years, "year", "left_anti")
+    found = written(years.join(staged_years, "year", "left_anti"), "new-years")
+    prepare_years(new_warehouse(spark, "new-year-partitions"), [r.year for r in found.select("year").collect()])
+    return found
+
+
+def prepare_years(wh: Warehouse, years: list[int]) -> None:
+    """Create the empty partitions of `years` and list their column tests; partitions with rows are left alone."""
+    schemas = {STAGING: STAGED_SCHEMA} | {f: family_schema(f) for f in FAMILIES}
+    for year in years:
+        for table, schema in schemas.items():
+            if not wh.exists(f"{table}/year={year}"):
+                columns = StructType([c for c in schema if c.name != "year"])
+                wh.replace(wh.spark.createDataFrame([], columns), f"{table}/year={year}")
+        tests = [(family, column, test) for family in FAMILIES for column, test in family_tests(family)]
+        wh.replace(
+            wh.spark.createDataFrame(tests, "table_name string, column_name string, test string"), f"{PREPARED_TESTS}/year={year}"
+        )
 
 
 NEW_YEAR_PARTITIONS_SQL = (
@@ -208,23 +243,23 @@ class StagingBatches:
     years: list[int] | None = None
 
 
-def chosen_members(landed: DataFrame, entries: DataFrame) -> tuple[DataFrame, str]:
-    """Members of the newest snapshot of every bucket, and a digest naming that choice.
+def chosen_members(landed: DataFrame, entries: DataFrame, wh: Warehouse | None = None) -> DataFrame:
+    """Members of the newest snapshot of every bucket.
 
-    Fails before anything is written when a chosen snapshot has no `.txt`
-    station list; at most a few offending URIs reach the driver. The digest
-    is computed on the executors (one row per bucket folded into one hash).
+    Fails before any data is staged when a chosen snapshot has no `.txt` station
+    list. With a warehouse, all such snapshots are listed in its table
+    `MISSING_LISTS`; the error names their number and the first one.
     """
     chosen = snapshots.latest_snapshot(landed).select(F.col("object_uri").alias("archive_uri"))
     members = entries.join(broadcast_if_small(chosen), "archive_uri", "left_semi")
     with_list = members.filter(F.col("member_path").endswith(".txt")).select("archive_uri").distinct()
-    lacking = [r.archive_uri for r in chosen.join(with_list, "archive_uri", "left_anti").limit(20).collect()]
-    if lacking:
-        raise MissingStationList(f"chosen snapshots without a station list: {lacking}")
-    digest = chosen.agg(
-        F.sha2(F.array_join(F.array_sort(F.collect_list("archive_uri")), "|"), 256).alias("d")
-    ).first().d
-    return members, (digest or "none")[:16]
+    lacking = chosen.join(with_list, "archive_uri", "left_anti")
+    count, first = lacking.agg(F.count(F.lit(1)), F.min("archive_uri")).first()
+    if count:
+        if wh is not None:
+            wh.replace(lacking, MISSING_LISTS)
+        raise MissingStationList(f"{count} chosen snapshots without a station list, the first is {first}")
+    return members
 
 
 def snapshot_batches(
@@ -237,18 +272,17 @@ def snapshot_batches(
 ) -> StagingBatches:
     """Parse and clean the newest snapshot of every bucket.
 
-    With a warehouse, the parsed lines are written once to a run table (keyed
-    by run date) and everything downstream reads that table: each file is
-    parsed once however many outputs the run writes, and a rerun after a stop
-    re-parses only when the run table was never completed.
+    With a warehouse, the parsed lines are written to a table of this run and
+    everything downstream reads that table, so each file is parsed once however
+    many outputs the run writes. Every run parses anew: an earlier run's lines
+    may be incomplete, or come from other files or settings.
     """
-    members, digest = chosen_members(landed, entries)
+    members = chosen_members(landed, entries, wh)
     parsed = observation_files.parsed_observation_lines(members, min_year)
     years = None
     if wh is not None:
-        name = f"_runs/run_date={run_date.isoformat()}/snapshots={digest}/parsed_lines"
-        if not wh.exists(name):
-            wh.replace(parsed, name)
+        name = f"_runs/run_date={run_date.isoformat()}/run={uuid.uuid4().hex}/parsed_lines"
+        wh.replace(parsed, name)
         parsed = wh.read(name)
         years = [r.y for r in parsed.select(F.year("date").alias("y")).distinct().collect()]
     rows = observation_files.observation_rows(parsed, run_date)
@@ -274,8 +308,10 @@ def stage_snapshot_run(
     is idempotent, so rerunning after a stop anywhere in between ends as one
     uninterrupted run.
     """
-    batches = snapshot_batches(landed, entries, misfiled, resolve_run_date(run_date), min_year, wh)
-    wh.overwrite(batches.malformed, QUARANTINE, ["load_date"])
+    run_date = resolve_run_date(run_date)
+    batches = snapshot_batches(landed, entries, misfiled, run_date, min_year, wh)
+    # Replacing the run date's folder also clears it when a rerun finds no malformed lines.
+    wh.replace(batches.malformed.drop("load_date"), f"{QUARANTINE}/load_date={run_date.isoformat()}")
     merge.merge_observations(wh, batches.observations, STAGING, batches.years)
     merge.merge_stations(wh, batches.stations, STATIONS)
     return read_staging(wh)

@@ -69,19 +69,6 @@ MIN_FILE_YEAR = 2012
 # Time zone whose calendar date stamps a staging run.
 RUN_DATE_TIME_ZONE = "Australia/Melbourne"
 
-# Default misfiled (station_name, state) pairs: copies of a station's files
-# that the upstream feed also files under a state folder it does not belong to.
-DEFAULT_MISFILED_PAIRS = [
-    ("ALBURY AIRPORT", "VIC"),
-    ("ALICE SPRINGS AIRPORT", "SA"),
-    ("ALICE SPRINGS AIRPORT", "VIC"),
-    ("DENILIQUIN AIRPORT", "VIC"),
-    ("EUCLA", "SA"),
-    ("EVANS HEAD RAAF BOMBING RANGE", "QLD"),
-    ("FORREST", "SA"),
-    ("WANGARATTA AERO", "WA"),
-]
-
 OBSERVATION_KEY = ["station_name", "date"]
 SOURCE_ORDER = ["member_index", "line_no"]
 

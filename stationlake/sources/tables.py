@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.schemas import DEFAULT_MISFILED_PAIRS, MISFILED_SCHEMA
-
 TABLE_NAMES = (
     "weather_readings",
     "staged_observations",
@@ -46,15 +44,5 @@ def archive_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def misfiled(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's misfiled pairs, or the built-in pairs when it ships no pair table."""
-    path = f"{folder.rstrip('/')}/misfiled_stations.parquet"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.read.parquet(path)
-    return default_misfiled(spark)
-
-
-def default_misfiled(spark: SparkSession) -> DataFrame:
-    """The built-in misfiled pairs."""
-    return spark.createDataFrame(DEFAULT_MISFILED_PAIRS, MISFILED_SCHEMA)
+    """(station_name, state) pairs whose rows are misfiled copies."""
+    return read_table(spark, folder, "misfiled_stations")

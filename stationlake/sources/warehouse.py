@@ -38,6 +38,15 @@ class Warehouse:
                 return True
         return False
 
+    def finished(self, name: str) -> bool:
+        """True once a whole write of the table has been committed.
+
+        A stopped write can leave some of its files in place, but no success marker.
+        """
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table, or an empty frame of `schema` when it was never written."""
         if not self.exists(name):
