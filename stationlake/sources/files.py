@@ -25,13 +25,13 @@ def filesystem(uri: str):
 
 
 def open_input(uri: str):
-    """A readable stream over the file at `uri`."""
+    """A readable stream over the bytes of the file at `uri`, whatever its name ends in."""
     system, path = filesystem(uri)
-    return system.open_input_stream(path)
+    return system.open_input_stream(path, compression=None)
 
 
 def open_output(uri: str):
     """A writable stream to a new file at `uri`; missing folders are created."""
     system, path = filesystem(uri)
     system.create_dir(path.rpartition("/")[0], recursive=True)
-    return system.open_output_stream(path)
+    return system.open_output_stream(path, compression=None)
