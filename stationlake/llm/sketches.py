@@ -43,10 +43,23 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_hashes(text: str | None) -> np.ndarray:
-    """One hash for each run of five lower-cased words; a shorter text is one shingle."""
-    digest = xxhash.xxh64_intdigest
-    words = np.array([digest(w) for w in (text or "").lower().split()], dtype=np.uint64)
+def word_hashes(text: str | None) -> np.ndarray:
+    """The hash of every lower-cased word."""
+    return np.array(list(map(xxhash.xxh64_intdigest, (text or "").lower().split())), dtype=np.uint64)
+
+
+def edited_hashes(words: np.ndarray, kept: str, added: str) -> np.ndarray:
+    """Word hashes of `kept + added`, where `words` are those of a text that starts with `kept`.
+
+    Only the last word of `kept` can have changed, so the words before it are not hashed again.
+    """
+    same = max(0, len(kept.split()) - 1)
+    last = kept.rsplit(None, 1)[0] if same else ""
+    return np.concatenate([words[:same], word_hashes(kept[len(last) :] + added)])
+
+
+def shingle_hashes(words: np.ndarray) -> np.ndarray:
+    """One hash for each run of five words, given the words' hashes; a shorter text is one shingle."""
     if not len(words):
         return words
     size = min(SHINGLE_WORDS, len(words))
@@ -58,7 +71,12 @@ def shingle_hashes(text: str | None) -> np.ndarray:
 
 def sketch(text: str | None) -> bytes:
     """The packed fingerprint of a text; empty when the text has no words."""
-    hashes = shingle_hashes(text)
+    return sketch_words(word_hashes(text))
+
+
+def sketch_words(words: np.ndarray) -> bytes:
+    """The packed fingerprint of a text, given its words' hashes."""
+    hashes = shingle_hashes(words)
     if not len(hashes):
         return b""
     least = np.full(BINS, np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -110,12 +128,13 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             block, guest, doc_id, text = blocks[i].as_py(), guests[i].as_py(), ids[i].as_py(), texts[i].as_py() or ""
             if held and held[0] != block:
                 held = None
-            own = sketch(text)
+            words = word_hashes(text)
+            own = sketch_words(words)
             if held:
-                _, before_id, before, before_sketch = held
+                _, before_id, before, before_words, before_sketch = held
                 keep = len(before) - len(before) // 4
                 edited = before[:keep] + text[: len(before) - keep]
-                edited_sketch = sketch(edited)
+                edited_sketch = sketch_words(edited_hashes(before_words, before[:keep], text[: len(before) - keep]))
                 out.append(
                     {
                         "doc_id": before_id,
@@ -127,7 +146,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                         "near_next": likeness(before_sketch, own),
                     }
                 )
-            held = None if guest else (block, doc_id, text, own)
+            held = None if guest else (block, doc_id, text, words, own)
         if out:
             yield pa.RecordBatch.from_pylist(out, schema=_ARROW_EDITED)
 

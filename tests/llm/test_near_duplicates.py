@@ -101,6 +101,14 @@ def test_edited_texts_follow_the_next_document(spark):
         assert got[i].edited_sha256 == hashlib.sha256(other.encode()).hexdigest() and got[i].n_chars == len(own)
 
 
+def test_words_of_an_edited_text_are_hashed_alike():
+    own = "  Some words  and more words here "
+    for cut in range(len(own) + 1):
+        for added in ("", "ly so", " after all"):
+            got = sketches.edited_hashes(sketches.word_hashes(own), own[:cut], added)
+            assert list(got) == list(sketches.word_hashes(own[:cut] + added))
+
+
 def test_likeness_estimates_shared_shingles():
     a, words = text(5, 900), text(5, 900).split()
     b = " ".join(words[:600] + text(6, 300).split())
