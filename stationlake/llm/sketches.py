@@ -34,6 +34,8 @@ WORD_FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64
 )
 NO_ID = -(1 << 63)
+# The bin that each empty bin borrows from, by attempt; filled as needed.
+DONORS: dict[int, np.ndarray] = {}
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -90,7 +92,9 @@ def sketch_words(words: np.ndarray) -> bytes:
         empty, attempt = np.flatnonzero(~filled), 0
         while len(empty):
             attempt += 1
-            donors = (_mixed(empty.astype(np.uint64) + np.uint64(attempt * BINS)) % np.uint64(BINS)).astype(np.int64)
+            if attempt not in DONORS:
+                DONORS[attempt] = (_mixed(np.arange(BINS, dtype=np.uint64) + np.uint64(attempt * BINS)) % np.uint64(BINS)).astype(np.int64)
+            donors = DONORS[attempt][empty]
             found = filled[donors]
             least[empty[found]] = least[donors[found]]
             empty = empty[~found]
