@@ -1,11 +1,12 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
-Lines are compared as sequences of lower-cased words. Each distinct line gets a
-64-bit SimHash over its distinct words, so a separator that repeats has no more weight than a word. Two lines are linked if their hashes differ in at
-most three bits and their texts are at least 80 % alike by edit distance over words. With
-three differences in five blocks, two blocks must be equal, so lines meet in
-buckets keyed by pairs of blocks. Of each connected group of lines one
-occurrence stays: the first one by document and line number.
+Lines are compared as sequences of lower-cased words. Each line gets a 64-bit
+SimHash over its distinct words, so a separator that repeats has no more weight
+than a word. Two lines are linked if their hashes differ in at most three bits
+and their texts are at least 80 % alike by edit distance over words. With three
+differences in five blocks, two blocks must be equal, so lines meet in buckets
+keyed by pairs of blocks. Of each connected group of lines one occurrence stays:
+the first one by document and line number.
 
 A bucket can hold very many variants of one line. Its lines are first compared
 with a few of them only, which joins nearly all variants into one component;
@@ -35,10 +36,8 @@ MAX_DISTANCE = 3
 BLOCKS = 5
 # Lines of each bucket that all its lines are compared with at first.
 PIVOTS = 16
-# Words whose bits are counted in bytes before the counts are widened.
-CHUNK = 127
-BYTES = 0x0101010101010101
-HALVES = 0x000000FF000000FF
+# Bit counts are kept two to a number.
+HALVES = (1 << 32) + 1
 
 
 def line_words(line: Column) -> Column:
@@ -46,35 +45,30 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), " "), "")
 
 
-def simhash(words: Column) -> Column:
-    """64-bit SimHash of a non-empty array of words: each bit is the majority of the words' hashes.
+def hashed_lines(lines: DataFrame) -> DataFrame:
+    """(doc_id, at, line, bits) of the rows (doc_id, at, raw) with enough words: a line's hash and its 64-bit SimHash.
 
-    A pass over the hashes counts eight of their bits at once, one in each byte
-    of a number. Every `CHUNK` words the counts move to numbers that hold two of
-    them, started so that a count over half reaches 2^30.
+    Each bit of the SimHash is the majority of the hashes of the line's distinct
+    words. These are summed per line, so that the counting runs in compiled code
+    and is done by the map tasks before anything is shuffled.
     """
-    zero, two = F.lit(0).cast("long"), F.lit((1 << 32) + 1)
-
-    def counts(hashes: Column, k: int) -> Column:
-        def add(count: Column, h: Column) -> Column:
-            return count + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(BYTES))
-
-        starts = F.sequence(F.lit(1), F.size(hashes), F.lit(CHUNK))
-        return F.transform(starts, lambda at: F.aggregate(F.slice(hashes, at, F.lit(CHUNK)), zero, add))
-
-    def majority(parts: Column, start: Column, k: int, b: int) -> Column:
-        total = F.aggregate(parts, start, lambda t, c: t + F.shiftrightunsigned(c, 8 * b).bitwiseAND(F.lit(HALVES)))
-        return F.shiftleft(F.shiftrightunsigned(total, 30).bitwiseAND(two), 8 * b + k)
-
-    def of(hashes: Column) -> Column:
-        start = (F.lit((1 << 30) - 1) - F.shiftright(F.size(hashes), 1)) * two
-
-        def bits(k: int) -> Column:
-            return bound(counts(hashes, k), lambda parts: reduce(Column.bitwiseOR, [majority(parts, start, k, b) for b in range(4)]))
-
-        return reduce(Column.bitwiseOR, map(bits, range(8)))
-
-    return bound(F.transform(words, lambda w: F.xxhash64(w)), of)
+    words = bound(
+        line_words(F.col("raw")),
+        lambda w: F.when(
+            F.size(w) >= MIN_WORDS,
+            F.array(F.struct(F.xxhash64(w).alias("line"), F.array_distinct(F.transform(w, lambda x: F.xxhash64(x))).alias("words"))),
+        ),
+    )
+    counts = (
+        lines.select("doc_id", "at", F.inline(words))
+        .select("doc_id", "at", "line", F.explode("words").alias("word"))
+        .groupBy("doc_id", "at", "line")
+        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(HALVES))).alias(f"ones{k}") for k in range(32)])
+    )
+    # Added to a count, this reaches 2^30 if the count is over half.
+    start = (F.lit((1 << 30) - 1) - F.shiftright("n", 1)) * F.lit(HALVES)
+    bits = [F.shiftleft(F.shiftrightunsigned(F.col(f"ones{k}") + start, 30).bitwiseAND(F.lit(HALVES)), k) for k in range(32)]
+    return counts.select("doc_id", "at", "line", reduce(Column.bitwiseOR, bits).alias("bits"))
 
 
 def _word_codes(words: Column) -> Column:
@@ -156,12 +150,7 @@ def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     doc_id count as one document, and keep or lose the same lines. NULL texts stay NULL.
     """
     split = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-    # One row for each line that is long enough; as a generator, the hashes are computed once.
-    hashed = bound(
-        line_words(F.col("raw")),
-        lambda w: F.when(F.size(w) >= MIN_WORDS, F.array(F.struct(F.xxhash64(w).alias("line"), simhash(F.array_distinct(w)).alias("bits")))),
-    )
-    occurrences = written(split.select("doc_id", "at", F.inline(hashed)), "lines")
+    occurrences = written(hashed_lines(split), "lines")
     lines = written(
         occurrences.groupBy("line").agg(
             F.first("bits").alias("bits"), F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")

@@ -122,11 +122,14 @@ def test_likeness_estimates_shared_shingles():
     assert sketches.likeness(sketches.sketch(""), sketches.sketch("")) == 1 and sketches.likeness(b"", sketches.sketch(a)) == 0
 
 
-def test_line_simhash_is_the_majority_of_word_hashes(spark):
-    rows = [(random.Random(n).choices(WORDS, k=n),) for n in (1, 2, 127, 128, 700)]
-    df = spark.createDataFrame(rows, "w array<string>")
-    for bits, hashes in df.select(line_dedup.simhash(F.col("w")), F.transform("w", lambda w: F.xxhash64(w))).collect():
-        assert bits & ((1 << 64) - 1) == sum(1 << j for j in range(64) if 2 * sum(h >> j & 1 for h in hashes) > len(hashes))
+def test_line_simhash_is_the_majority_of_the_distinct_words_hashes(spark):
+    rows = [(n, 0, " ".join(random.Random(n).choices(WORDS, k=n)) + f" own{n}") for n in (1, 4, 5, 127, 128, 700)]
+    df = spark.createDataFrame(rows, "doc_id long, at int, raw string")
+    hashes = df.select("doc_id", F.transform(F.array_distinct(F.split("raw", " ")), lambda w: F.xxhash64(w)).alias("h"))
+    got = line_dedup.hashed_lines(df).join(hashes, "doc_id").collect()
+    assert {r.doc_id for r in got} == {4, 5, 127, 128, 700}
+    for r in got:
+        assert r.bits & ((1 << 64) - 1) == sum(1 << j for j in range(64) if 2 * sum(h >> j & 1 for h in r.h) > len(r.h))
 
 
 def test_one_occurrence_of_each_line_stays(spark):
