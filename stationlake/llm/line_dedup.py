@@ -9,10 +9,10 @@ keyed by pairs of blocks. Of each connected group of lines one occurrence stays:
 the first one by document and line number.
 
 A bucket can hold very many variants of one line. Its lines are first compared
-with a few of them only, which joins nearly all variants into one component;
-then every line outside the bucket's largest component is compared with all
-others. So no link between components is missed, and no bucket is expanded into
-all of its pairs.
+with a few of them only, which joins most variants into one component. Lines
+outside the bucket's largest component are then compared with some more, and
+those still outside with all others. So no link between components is missed,
+and no bucket is expanded into all of its pairs.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 MAX_DISTANCE = 3
 BLOCKS = 5
-# Lines of each bucket that all its lines are compared with at first.
-PIVOTS = 16
+# Lines of each bucket that all its lines are compared with at first, and then those outside its largest component.
+PIVOTS = (4, 16)
 # Bit counts are kept two to a number.
 HALVES = (1 << 32) + 1
 
@@ -124,22 +124,28 @@ def _near_lines(lines: DataFrame, docs: DataFrame, min_similarity: float) -> Dat
         same = (F.col("a.pair") == F.col("b.pair")) & (F.col("a.key") == F.col("b.key"))
         return left.join(right, same & close & F.expr(where)).select(F.col("a.line").alias("source"), F.col("b.line").alias("target"))
 
-    links = written(verified(near(shared.filter(F.col("rank") <= PIVOTS), shared, "a.rank < b.rank")), "line-links")
-    crowded = shared.groupBy("pair", "key").agg(F.max("rank").alias("n")).filter(F.col("n") > PIVOTS).select("pair", "key")
+    links = written(verified(near(shared.filter(F.col("rank") <= PIVOTS[0]), shared, "a.rank < b.rank")), "line-links")
+    crowded = shared.groupBy("pair", "key").agg(F.max("rank").alias("n")).filter(F.col("n") > PIVOTS[0]).select("pair", "key")
+    crowded = written(shared.join(broadcast_if_small(crowded), ["pair", "key"], "left_semi"), "crowded-buckets")
     found = connected_components(links)
-    labelled = written(
-        shared.join(broadcast_if_small(crowded), ["pair", "key"], "left_semi")
-        .join(found, F.col("line") == F.col("node"), "left")
-        .select("pair", "key", "line", "bits", F.coalesce("component", "line").alias("component")),
-        "crowded-buckets",
-    )
-    largest = (
-        labelled.groupBy("pair", "key", "component").count()
-        .groupBy("pair", "key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    )
-    outside = labelled.join(largest, ["pair", "key"]).filter("component != largest")
-    rest = verified(near(outside, labelled, "a.component != b.component"))
-    return connected_components(links.union(rest))
+    for pivots in (*PIVOTS[1:], None):
+        labelled = written(
+            crowded.join(found, F.col("line") == F.col("node"), "left").select(
+                *crowded.columns, F.coalesce("component", "line").alias("component")
+            ),
+            "labelled-buckets",
+        )
+        largest = (
+            labelled.groupBy("pair", "key", "component").count()
+            .groupBy("pair", "key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+        )
+        outside = written(labelled.join(largest, ["pair", "key"]).filter("component != largest"), "outside-lines")
+        if outside.isEmpty():
+            break
+        others = labelled.filter(F.col("rank") <= pivots) if pivots else labelled
+        links = links.union(written(verified(near(outside, others, "a.component != b.component")), "line-links"))
+        found = connected_components(links)
+    return found
 
 
 def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
