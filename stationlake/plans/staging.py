@@ -34,6 +34,7 @@ from stationlake.schemas import (
 )
 from stationlake.session import resolve_run_date, written
 from stationlake.sources import observation_files, snapshots, station_list, tables
+from stationlake.sources.archives import stored_archive_members
 from stationlake.sources.warehouse import Warehouse
 
 STAGING = "staged_observations"
@@ -328,6 +329,24 @@ def stage_snapshot(
     )
 
 
+def stage_landed_archives(
+    spark: SparkSession, folder: str, run_date: dt.date | None = None, min_year: int = MIN_FILE_YEAR
+) -> DataFrame:
+    """Stage the newest snapshot of every bucket straight from the stored archives.
+
+    Only the chosen archives are unpacked, once, into the shared folder. A chosen
+    archive that is missing, damaged or without a station list stops the job
+    before it writes to the warehouse; other archives may be damaged.
+    """
+    landed = tables.landed(spark, folder)
+    chosen = snapshots.latest_snapshot(landed).select("object_uri")
+    archives = tables.landed_archives(spark, folder).join(broadcast_if_small(chosen), "object_uri", "left_semi")
+    entries = written(stored_archive_members(archives), "archive-members")
+    chosen_members(landed, entries)
+    wh = seed_warehouse(spark, folder, "stage-archives", stations=True)
+    return stage_snapshot_run(wh, landed, entries, tables.misfiled(spark, folder), run_date, min_year)
+
+
 def merge_stations(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Merge the newest station lists into the station table, insert-only, and return it."""
     run_date = resolve_run_date(run_date)

@@ -10,6 +10,7 @@ TABLE_NAMES = (
     "station_register",
     "landed_objects",
     "archive_entries",
+    "landed_archives",
     "misfiled_stations",
 )
 
@@ -43,6 +44,10 @@ def archive_entries(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "archive_entries")
 
 
+def landed_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landed_archives")
+
+
 def misfiled(spark: SparkSession, folder: str) -> DataFrame:
     """(station_name, state) pairs whose rows are misfiled copies."""
     return read_table(spark, folder, "misfiled_stations")

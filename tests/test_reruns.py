@@ -14,11 +14,14 @@ from stationlake.plans.staging import (
     prepare_years,
     read_staging,
     seed_warehouse,
+    stage_landed_archives,
+    stage_snapshot,
     stage_snapshot_run,
 )
 from stationlake.schemas import FAMILIES, MEASUREMENTS, READINGS_SCHEMA, STAGED_SCHEMA, family_columns, family_schema
 from stationlake.session import fresh_folder
 from stationlake.sources import tables
+from stationlake.sources.archives import stored_archive_members
 from stationlake.sources.observation_files import data_lines
 from stationlake.sources.warehouse import Warehouse
 from stationlake.streaming.staging import monthly_table, start_staging_stream
@@ -99,3 +102,19 @@ def test_new_years_get_empty_partitions_and_tests(spark):
     prepare_years(wh, [2031])
     assert all(wh.read(f"{f}/year=2031").count() == 0 for f in FAMILIES)
     assert wh.read("prepared_tests/year=2031").select("table_name").distinct().count() == len(FAMILIES)
+
+
+def test_stored_archives_stage_like_their_unpacked_members(spark):
+    folder = data_dir("sf0.001")
+    got, expected = stage_landed_archives(spark, folder, DAY), stage_snapshot(spark, folder, DAY)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected.select(*got.columns)).isEmpty()
+
+
+def test_an_archive_cut_short_anywhere_fails(spark):
+    name, content = tables.landed_archives(spark, data_dir("sf0.001")).orderBy("object_uri", ascending=False).first()
+    assert stored_archive_members(spark.createDataFrame([(name, content)], "object_uri string, content binary")).count() > 0
+    for end in (len(content) // 2, len(content) - 8):
+        cut = spark.createDataFrame([(name, content[:end])], "object_uri string, content binary")
+        with pytest.raises(Exception, match="end-of-stream|end of data"):
+            stored_archive_members(cut).count()
