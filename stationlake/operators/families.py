@@ -62,20 +62,24 @@ def reassemble(families: dict[str, DataFrame]) -> DataFrame:
     Temperature drives: its rows supply name, date and state; a key missing
     from another family gives NULLs there; a key missing from temperature is
     lost. The left joins all share the key, so after the first shuffle the
-    driving side stays hash-partitioned on record_id and only the right sides
-    are shuffled.
+    driving side stays hash-partitioned on it and only the right sides are
+    shuffled. Rows without record_id match nothing; a key made of their values
+    spreads them over the tasks.
     """
     wide = families["temperature"].select(
         "record_id", "station_name", "date", "state",
         "maximum_temperature", "minimum_temperature", TEMPERATURE_RANGE,
     )
+    # No station name starts with this character, so these keys are in no family table.
+    spread = F.concat(F.lit("\u0001"), F.xxhash64(*wide.columns).cast("string"))
+    wide = wide.withColumn("_key", F.coalesce("record_id", spread))
     for family, table in families.items():
         if family == "temperature":
             continue
         right = table.filter(F.col("record_id").isNotNull()).select(
             F.col("record_id").alias("_rid"), *FAMILIES[family]
         )
-        wide = wide.join(right, wide["record_id"] == right["_rid"], "left").drop("_rid")
+        wide = wide.join(right, wide["_key"] == right["_rid"], "left").drop("_rid")
     return wide.select(
         "record_id", "station_name", "date", "state", *MEASUREMENTS, TEMPERATURE_RANGE
     )

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.plans.staging import QUARANTINE
 from stationlake.schemas import MIN_FILE_YEAR
-from stationlake.session import resolve_run_date
+from stationlake.session import fresh_folder, resolve_run_date, written
 from stationlake.sources import archives, observation_files, snapshots, station_list, tables
+from stationlake.sources.warehouse import Warehouse
 
 _SNAPSHOTS_SQL = """
 WITH listed AS (
@@ -83,12 +85,23 @@ FROM y"""
 
 
 def read_observation_files(
-    spark: SparkSession, folder: str, run_date: dt.date | None = None, min_year: int = MIN_FILE_YEAR
+    spark: SparkSession,
+    folder: str,
+    run_date: dt.date | None = None,
+    min_year: int = MIN_FILE_YEAR,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Typed observation rows parsed from the included CSV members."""
-    return observation_files.read_observation_files(
-        tables.archive_entries(spark, folder), resolve_run_date(run_date), min_year
-    )
+    """Typed observation rows parsed from the included CSV members.
+
+    Lines that can't be parsed give no row; they are set aside, with why, in the
+    `malformed_lines` table of `warehouse` (a fresh one by default), in the
+    folder of the run date. Files are parsed once for both.
+    """
+    run_date = resolve_run_date(run_date)
+    warehouse = warehouse or Warehouse(spark, fresh_folder(spark, "observation-files"))
+    parsed = written(observation_files.parsed_observation_lines(tables.archive_entries(spark, folder), min_year), "parsed-lines")
+    warehouse.replace(observation_files.malformed_lines(parsed), f"{QUARANTINE}/load_date={run_date.isoformat()}")
+    return observation_files.observation_rows(parsed, run_date)
 
 
 def malformed_line_quarantine(spark: SparkSession, folder: str, min_year: int = MIN_FILE_YEAR) -> DataFrame:

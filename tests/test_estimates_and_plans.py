@@ -10,6 +10,7 @@ from helpers import data_dir
 from stationlake.operators.cleaning import dedup_keep_first
 from stationlake.operators.merge import staged_target
 from stationlake.plans import reports, stations
+from stationlake.schemas import MEASUREMENTS
 from stationlake.session import fresh_folder
 from stationlake.sources import tables
 
@@ -71,7 +72,11 @@ def test_imputation_estimates_only_missing_values(spark):
     assert out.filter(F.col("estimate").isNotNull() & F.col("method").isNull()).count() == 0
     staged = tables.staged(spark, folder).filter(F.col("station_name").isNotNull() & F.col("date").isNotNull())
     missing_rain = staged.filter(F.col("rain").isNull()).select("station_name", "state", "date").distinct().count()
-    assert out.filter(F.col("measurement") == "rain").count() == missing_rain
+    reported = {}
+    for r in staged.select("station_name", "state", "date").distinct().collect():
+        reported.setdefault((" ".join(r.station_name.split()).upper(), r.state), set()).add(r.date)
+    absent = sum((max(days) - min(days)).days + 1 - len(days) for days in reported.values())
+    assert absent > 0 and out.filter(F.col("measurement") == "rain").count() == missing_rain + absent
 
 
 def _plan(df) -> str:
@@ -153,6 +158,9 @@ def test_imputation_recovers_held_out_values(spark, monkeypatch):
         hidden = i % 10 == 3
         if hidden:
             held[day] = rain
+        if i == 25:
+            held[day] = rain
+            continue
         rows.append(("NEAR B", day, 5.0, None if hidden else rain, 6.0, 25.0, 12.0, 80.0, 40.0, 3.0, 20.0, "VIC",
                      dt.date(2023, 6, 1)))
     staged = _staged_with(spark, rows)
@@ -162,3 +170,4 @@ def test_imputation_recovers_held_out_values(spark, monkeypatch):
     estimates = {r.date: r.estimate for r in out if r.station_name == "NEAR B" and r.measurement == "rain"}
     assert estimates.keys() == held.keys()
     assert all(abs(estimates[d] - held[d]) < 1e-9 for d in held)
+    assert {r.measurement for r in out if r.date == dt.date(2023, 3, 26)} == set(MEASUREMENTS)

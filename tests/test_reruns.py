@@ -7,6 +7,7 @@ import pytest
 from helpers import data_dir
 
 from stationlake.operators.graph import shared_value_components
+from stationlake.plans import ingest
 from stationlake.plans.refresh import append_family, store_append
 from stationlake.plans.staging import (
     QUARANTINE,
@@ -91,6 +92,15 @@ def test_only_one_final_newline_is_ignored(spark):
     assert lines("\n\n") == ["first", "second"]
 
 
+def test_reading_files_sets_malformed_lines_aside(spark):
+    folder, warehouse = data_dir("sf0.001"), Warehouse(spark, fresh_folder(spark, "reader"))
+    rows = ingest.read_observation_files(spark, folder, DAY, warehouse=warehouse)
+    kept, aside = warehouse.read(QUARANTINE), ingest.malformed_line_quarantine(spark, folder)
+    key = ["member_index", "line_no", "reason"]
+    assert sorted(map(tuple, kept.select(key).collect())) == sorted(map(tuple, aside.select(key).collect())) != []
+    assert {r.load_date for r in kept.collect()} == {DAY} and rows.join(kept, ["member_index", "line_no"]).isEmpty()
+
+
 def test_a_chain_of_names_is_one_group(spark):
     rows = [(f"{i:04}", n) for i in range(400) for n in (i, i + 1)]
     groups = shared_value_components(spark.createDataFrame(rows, "id string, value int")).collect()
