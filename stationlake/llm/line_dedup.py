@@ -110,7 +110,9 @@ def _near_lines(lines: DataFrame, docs: DataFrame, min_similarity: float) -> Dat
             .join(broadcast_if_small(places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "at")).alias("places"))), "doc_id")
             .select(bound(F.split("text", "\n"), lambda ls: F.transform("places", lambda p: F.struct(
                 p["line"].alias("line"), _word_codes(line_words(F.get(ls, p["at"]))).alias("words")))).alias("found"))
-            .select(F.inline("found"))
+            # An inner `inline` would add a filter on the array's size that computes all the texts once more.
+            .select(F.inline_outer("found"))
+            .filter("line IS NOT NULL")
             .dropDuplicates(["line"]),
             "line-texts",
         )
