@@ -1,25 +1,24 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
-Lines are compared as sequences of lower-cased words. Each line gets a 64-bit
-SimHash over its distinct words, so a separator that repeats has no more weight
-than a word. Two lines are linked if their hashes differ in at most three bits
-and their texts are at least 80 % alike by edit distance over words. With three
-differences in five blocks, two blocks must be equal, so lines meet in buckets
-keyed by pairs of blocks. Of each connected group of lines one occurrence stays:
-the first one by document and line number.
+Lines are compared as sequences of lower-cased words. Two lines are linked if
+their texts are at least 80 % alike by edit distance over words. The search for
+such pairs loses none: at most a fifth of a line's words can be missing from its
+partner, so of any more words than that the partner has at least one. If all
+lines put their words in the same order, the first words of two partners
+therefore have one in common, and lines meet in buckets keyed by these words.
+Long words come first, since few lines share them. Inside a bucket, lengths and
+bit sketches of the words rule out most pairs before texts are compared. Of each
+connected group of lines one occurrence stays: the first one by document and
+line number.
 
 A bucket can hold very many variants of one line. Its lines are first compared
-with a few of them only, which joins most variants into one component. Lines
-outside the bucket's largest component are then compared with some more, and
-those still outside with all others. So no link between components is missed,
-and no bucket is expanded into all of its pairs.
+with a few of them only, which joins most variants into one component. Then
+lines of different components are compared with each other. So no link between
+components is missed, and no group of variants is expanded into all of its pairs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +31,8 @@ from stationlake.sources.tables import read_table
 # Shorter lines repeat by chance and are never removed.
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
-MAX_DISTANCE = 3
-BLOCKS = 5
-# Lines of each bucket that all its lines are compared with at first, and then those outside its largest component.
-PIVOTS = (4, 16)
-# Bit counts are kept two to a number.
-HALVES = (1 << 32) + 1
+# Lines of each bucket that all its lines are compared with at first.
+PIVOTS = 4
 
 
 def line_words(line: Column) -> Column:
@@ -45,30 +40,33 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), " "), "")
 
 
-def hashed_lines(lines: DataFrame) -> DataFrame:
-    """(doc_id, at, line, bits) of the rows (doc_id, at, raw) with enough words: a line's hash and its 64-bit SimHash.
+def _most_edits(size: Column, min_similarity: float) -> Column:
+    """Edited words that leave a line of `size` words similar enough."""
+    return F.floor(size * F.lit(1 - min_similarity) + F.lit(1e-9)).cast("int")
+
 
-    Each bit of the SimHash is the majority of the hashes of the line's distinct
-    words. These are summed per line, so that the counting runs in compiled code
-    and is done by the map tasks before anything is shuffled.
+def hashed_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """(doc_id, at, line, size, low, high, keys) of the rows (doc_id, at, raw) with enough words.
+
+    `line` is the line's hash and `size` its number of words. Each distinct word
+    flips one of the 128 bits of `low` and `high`. `keys` are as many of the
+    longest words as a similar line can't lack all of, as hashes.
     """
-    words = bound(
-        line_words(F.col("raw")),
-        lambda w: F.when(
-            F.size(w) >= MIN_WORDS,
-            F.array(F.struct(F.xxhash64(w).alias("line"), F.array_distinct(F.transform(w, lambda x: F.xxhash64(x))).alias("words"))),
-        ),
-    )
-    counts = (
-        lines.select("doc_id", "at", F.inline(words))
-        .select("doc_id", "at", "line", F.explode("words").alias("word"))
-        .groupBy("doc_id", "at", "line")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(HALVES))).alias(f"ones{k}") for k in range(32)])
-    )
-    # Added to a count, this reaches 2^30 if the count is over half.
-    start = (F.lit((1 << 30) - 1) - F.shiftright("n", 1)) * F.lit(HALVES)
-    bits = [F.shiftleft(F.shiftrightunsigned(F.col(f"ones{k}") + start, 30).bitwiseAND(F.lit(HALVES)), k) for k in range(32)]
-    return counts.select("doc_id", "at", "line", reduce(Column.bitwiseOR, bits).alias("bits"))
+    def code(word: Column) -> Column:
+        """A hash that sorts long words first."""
+        return F.shiftleft(F.lit(64).cast("long") - F.least(F.length(word), F.lit(64)), 56).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << 56) - 1)))
+
+    def flipped(codes: Column, half: int) -> Column:
+        return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function(
+            "shiftleft", F.shiftright(c, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(half)).cast("long"), c.bitwiseAND(F.lit(63)).cast("int"))))
+
+    def summary(words: Column) -> Column:
+        return bound(F.array_sort(F.array_distinct(F.transform(words, code))), lambda codes: F.array(F.struct(
+            F.xxhash64(words).alias("line"), F.size(words).alias("size"), flipped(codes, 0).alias("low"), flipped(codes, 1).alias("high"),
+            F.slice(codes, 1, _most_edits(F.size(words), min_similarity) + 1).alias("keys"))))
+
+    found = bound(line_words(F.col("raw")), lambda w: F.when(F.size(w) >= MIN_WORDS, summary(w)))
+    return lines.select("doc_id", "at", F.inline(found))
 
 
 def _word_codes(words: Column) -> Column:
@@ -79,24 +77,16 @@ def _word_codes(words: Column) -> Column:
 
 def _alike(a: Column, b: Column, min_similarity: float) -> Column:
     """Whether two texts of word codes differ in no more than their share of the longer one."""
-    most = F.floor(F.greatest(F.length(a), F.length(b)) * F.lit(1 - min_similarity) + F.lit(1e-9)).cast("int")
-    return F.call_function("levenshtein", a, b, most) >= 0
+    return F.call_function("levenshtein", a, b, _most_edits(F.greatest(F.length(a), F.length(b)), min_similarity)) >= 0
 
 
 def _near_lines(lines: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
-    """(node, component) of the lines (line, bits, doc_id, at) that have near duplicates."""
-    cuts = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
-    masks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    keys = [
-        F.struct(F.lit(i).alias("pair"), F.col("bits").bitwiseAND(F.lit((m | n) - ((m | n) >> 63 << 64))).alias("key"))
-        for i, (m, n) in enumerate(combinations(masks, 2))
-    ]
-    bucket = Window.partitionBy("pair", "key").orderBy("line")
+    """(node, component) of the lines (line, size, low, high, keys, doc_id, at) that have near duplicates."""
+    bucket = Window.partitionBy("key")
     shared = written(
-        lines.select("line", "bits", F.inline(F.array(*keys)))
-        .select("*", F.row_number().over(bucket).alias("rank"), F.lead("line").over(bucket).alias("_next"))
-        .filter("rank > 1 OR _next IS NOT NULL")
-        .drop("_next"),
+        lines.select("line", "size", "low", "high", F.explode("keys").alias("key"))
+        .select("*", F.row_number().over(bucket.orderBy("line")).alias("rank"), F.count(F.lit(1)).over(bucket).alias("n"))
+        .filter("n > 1"),
         "line-buckets",
     )
 
@@ -121,33 +111,24 @@ def _near_lines(lines: DataFrame, docs: DataFrame, min_similarity: float) -> Dat
         return pairs.join(a, "source").join(b, "target").filter(_alike(F.col("a"), F.col("b"), min_similarity)).select("source", "target")
 
     def near(left: DataFrame, right: DataFrame, where: str) -> DataFrame:
+        """Pairs of one bucket that lengths and sketches don't rule out: each edit changes two words at most, an added one only one."""
         left, right = left.alias("a"), right.alias("b")
-        close = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MAX_DISTANCE
-        same = (F.col("a.pair") == F.col("b.pair")) & (F.col("a.key") == F.col("b.key"))
-        return left.join(right, same & close & F.expr(where)).select(F.col("a.line").alias("source"), F.col("b.line").alias("target"))
+        edits = _most_edits(F.greatest("a.size", "b.size"), min_similarity)
+        flips = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
+        longer = F.abs(F.col("a.size") - F.col("b.size"))
+        close = (longer <= edits) & (flips <= 2 * edits - longer)
+        return left.join(right, (F.col("a.key") == F.col("b.key")) & F.expr(where) & close).select(
+            F.col("a.line").alias("source"), F.col("b.line").alias("target")
+        )
 
-    links = written(verified(near(shared.filter(F.col("rank") <= PIVOTS[0]), shared, "a.rank < b.rank")), "line-links")
-    crowded = shared.groupBy("pair", "key").agg(F.max("rank").alias("n")).filter(F.col("n") > PIVOTS[0]).select("pair", "key")
-    crowded = written(shared.join(broadcast_if_small(crowded), ["pair", "key"], "left_semi"), "crowded-buckets")
+    links = written(verified(near(shared.filter(F.col("rank") <= PIVOTS), shared, "a.rank < b.rank")), "line-links")
     found = connected_components(links)
-    for pivots in (*PIVOTS[1:], None):
-        labelled = written(
-            crowded.join(found, F.col("line") == F.col("node"), "left").select(
-                *crowded.columns, F.coalesce("component", "line").alias("component")
-            ),
-            "labelled-buckets",
-        )
-        largest = (
-            labelled.groupBy("pair", "key", "component").count()
-            .groupBy("pair", "key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-        )
-        outside = written(labelled.join(largest, ["pair", "key"]).filter("component != largest"), "outside-lines")
-        if outside.isEmpty():
-            break
-        others = labelled.filter(F.col("rank") <= pivots) if pivots else labelled
-        links = links.union(written(verified(near(outside, others, "a.component != b.component")), "line-links"))
-        found = connected_components(links)
-    return found
+    labelled = shared.filter(F.col("n") > PIVOTS + 1).join(broadcast_if_small(found), F.col("line") == F.col("node"), "left").select(
+        *shared.columns, F.coalesce("component", "line").alias("component")
+    )
+    others = labelled.filter(F.col("rank") > PIVOTS)
+    more = written(verified(near(others, others, "a.rank < b.rank AND a.component != b.component")), "line-links")
+    return found if more.isEmpty() else connected_components(links.union(more))
 
 
 def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -158,11 +139,11 @@ def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     doc_id count as one document, and keep or lose the same lines. NULL texts stay NULL.
     """
     split = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-    occurrences = written(hashed_lines(split), "lines")
+    occurrences = written(hashed_lines(split, min_similarity), "lines")
     lines = written(
         occurrences.groupBy("line").agg(
-            F.first("bits").alias("bits"), F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")
-        ).select("line", "bits", "first.doc_id", "first.at", "n"),
+            *[F.first(c).alias(c) for c in ("size", "low", "high", "keys")], F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")
+        ).select("line", "size", "low", "high", "keys", "first.doc_id", "first.at", "n"),
         "distinct-lines",
     )
     groups = _near_lines(lines, docs, min_similarity)

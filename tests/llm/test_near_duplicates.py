@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from stationlake.llm import line_dedup, simhash, sketches
 
@@ -122,19 +121,48 @@ def test_likeness_estimates_shared_shingles():
     assert sketches.likeness(sketches.sketch(""), sketches.sketch("")) == 1 and sketches.likeness(b"", sketches.sketch(a)) == 0
 
 
-def test_line_simhash_is_the_majority_of_the_distinct_words_hashes(spark):
-    rows = [(n, 0, " ".join(random.Random(n).choices(WORDS, k=n)) + f" own{n}") for n in (1, 4, 5, 127, 128, 700)]
-    df = spark.createDataFrame(rows, "doc_id long, at int, raw string")
-    hashes = df.select("doc_id", F.transform(F.array_distinct(F.split("raw", " ")), lambda w: F.xxhash64(w)).alias("h"))
-    got = line_dedup.hashed_lines(df).join(hashes, "doc_id").collect()
-    assert {r.doc_id for r in got} == {4, 5, 127, 128, 700}
-    for r in got:
-        assert r.bits & ((1 << 64) - 1) == sum(1 << j for j in range(64) if 2 * sum(h >> j & 1 for h in r.h) > len(r.h))
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_all_lines_that_are_alike_are_linked(spark):
+    rng = random.Random(8)
+    lines = []
+    for n in (5, 6, 9, 10, 14, 20, 33, 60):
+        for _ in range(6):
+            words = rng.choices(WORDS, k=n)
+            lines.append(words)
+            for edits in (n // 10, n // 5, n // 5 + 1):
+                other = list(words)
+                for at in rng.sample(range(n), edits):
+                    other[at] = rng.choice([[], ["new" * rng.randrange(1, 9)], [other[at][0], "added"]]) if edits > 1 else ["x"]
+                lines.append([w for x in other for w in ([x] if isinstance(x, str) else x)])
+    lines = [w for w in lines if len(w) >= 5]
+    parent = list(range(len(lines)))
+
+    def find(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if word_edits(a, b) <= max(len(a), len(b)) / 5 + 1e-9:
+                low, high = sorted((find(i), find(j)))
+                parent[high] = low
+    rows = [(i, " ".join(w)) for i, w in enumerate(lines)]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.removed_lines} == {i for i in range(len(lines)) if find(i) != i}
 
 
 def test_one_occurrence_of_each_line_stays(spark):
     passage = text(40, 60)
-    # Variants with one changed word each; those whose hashes are close are one group.
+    # Variants with one changed word each, all of one group.
     variants = [edited(passage, i) for i in range(40)]
     rows = [(1, f"{passage}\nshort line\n{text(41)}"), (2, f"{text(42)}\n{passage.upper()}\nshort line"), (3, None), (4, ""), (None, passage)]
     rows += [(10 + i, f"{v}\n{text(50 + i)}") for i, v in enumerate(variants)]
@@ -142,4 +170,4 @@ def test_one_occurrence_of_each_line_stays(spark):
     assert got[1].text == rows[0][1] and got[2].text == f"{text(42)}\nshort line"
     assert got[3].text is None and got[4].text == "" and got[None].text == passage
     assert all(got[10 + i].text.endswith(text(50 + i)) for i in range(40))
-    assert sum(got[10 + i].removed_lines for i in range(40)) >= 20
+    assert all(got[10 + i].removed_lines == 1 for i in range(40))
