@@ -8,8 +8,10 @@ documents, and how strongly voters fire together beyond that, so that voters
 which repeat each other count less. A linear classifier is then trained on the
 model's posterior labels and scores all documents.
 
-The lexicon holds the stems that labelled documents tie to toxicity, so it
-covers any language and inflection that the labels cover.
+The lexicon holds the stems that labelled documents tie to toxicity. Stems of
+several lengths compete for it, as toxic words may share their first letters
+with clean ones. Those come first that reach toxic documents which few others
+reach, so that a language with few documents gets its voters too.
 """
 
 from __future__ import annotations
@@ -36,9 +38,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SAMPLE_ROWS = 20_000
 # Stems that vote, and the number and share of toxic documents that a stem must occur in.
 LEXICON = 64
+CANDIDATES = 1024
 MIN_TOXIC = 3
 MIN_TOXIC_SHARE = 0.02
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = (4, 5, 6, 7, 8)
+# Weak, since a voter of a rare language fires in few documents and would lose its weight.
+RIDGE = 1e-4
 THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
 WORD = re.compile(r"[^\W\d_]+")
@@ -66,23 +71,49 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_lexicon(sample: DataFrame) -> list[str]:
-    """The stems most typical of toxic documents: those with the largest share found mostly there."""
+    """Stems found mostly in toxic documents, chosen so that they reach as many of these as they can."""
     counts = sample.select("text", "label").mapInArrow(_stem_counts, "stem string, clean long, toxic long")
     totals = sample.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     toxic, clean = (float(t or 0) + 1 for t in totals)
     share = (F.col("toxic") / toxic) / (F.col("toxic") / toxic + (F.col("clean") + 0.5) / clean)
+    value = 2 * share - 1
     top = (
         counts.groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .filter((F.col("toxic") >= max(MIN_TOXIC, MIN_TOXIC_SHARE * toxic)) & (share > 0.9))
-        .orderBy(F.desc(F.col("toxic") * (2 * share - 1)), "stem")
-        .limit(8 * LEXICON)
+        .orderBy(F.desc(F.col("toxic") * value), "stem")
+        .limit(CANDIDATES)
+        .select("stem", value.alias("value"))
+        .collect()
     )
-    # A longer stem says nothing that the shorter one in the list has not said.
-    kept: list[str] = []
-    for row in top.collect():
-        if not any(row.stem.startswith(k) for k in kept):
-            kept.append(row.stem)
-    return kept[:LEXICON]
+    if not top:
+        return []
+    names = [r.stem for r in top]
+
+    @F.pandas_udf("binary")
+    def packed_stems(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: np.packbits([n in found for found in [stems(t)] for n in names]).tobytes())
+
+    rows = sample.filter("label = 1").select(packed_stems("text").alias("stems")).collect()
+    holds = np.unpackbits(np.array([np.frombuffer(r.stems, np.uint8) for r in rows]), axis=1, count=len(names))
+    return [names[i] for i in spread_choice(holds, np.array([r.value for r in top]), LEXICON)]
+
+
+def spread_choice(holds: np.ndarray, value: np.ndarray, most: int) -> list[int]:
+    """At most `most` columns of `holds`, one after the other by their value and the rows they reach.
+
+    A row counts a quarter for each chosen column that reaches it already.
+    """
+    holds, chosen = holds.astype(np.float32), []
+    need, left = np.ones(len(holds), np.float32), value.copy()
+    while len(chosen) < most:
+        gain = (need @ holds) * left
+        best = int(gain.argmax())
+        if gain[best] < 1e-3:
+            break
+        chosen.append(best)
+        left[best] = 0
+        need *= 0.25 ** holds[:, best]
+    return chosen
 
 
 def votes(text: str, lexicon: dict[str, int]) -> np.ndarray:
@@ -154,7 +185,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = FOLDS, held_
     if not rows or not lexicon:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
     fired = np.unpackbits(np.array([np.frombuffer(r.votes, np.uint8) for r in rows]), axis=1, count=width)
-    weights = fit_linear(fired, label_posteriors(fired, np.array([float(r.label) for r in rows]), len(lexicon)))
+    weights = fit_linear(fired, label_posteriors(fired, np.array([float(r.label) for r in rows]), len(lexicon)), ridge=RIDGE)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -97,6 +97,21 @@ def test_classifiers_rank_held_out_documents(spark, score, label):
     assert score(docs, labels.limit(0)).count() == 602
 
 
+def test_toxic_words_that_begin_like_clean_ones_are_found_in_a_rare_language(spark):
+    # Made-up insults: the rare language's one shares its first five letters with a clean word.
+    rng, rows = random.Random(5), []
+    words = [[a + b for a in x for b in ("alo", "emi", "iru", "ona")] for x in ("bcdfglmn", "prstvwz")]
+    for i in range(900):
+        rare, toxic = i % 5 == 0, i % 7 == 0
+        body = rng.choices(words[rare], k=40) + (["achlibend"] if rare else [])
+        rows.append((i, " ".join(body + ([["zorgle", "achlivost"][rare]] if toxic else [])), int(toxic), rare))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows if r[0] < 600], "doc_id long, toxic int")
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    held = [r for r in rows if r[0] >= 600 and r[3]]
+    assert {r[2] for r in held} == {0, 1} and all((got[r[0]] >= toxicity.THRESHOLD) == (r[2] == 1) for r in held)
+
+
 def test_short_items_are_found_in_long_documents(spark):
     rng = random.Random(3)
     words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
