@@ -28,7 +28,7 @@ from stationlake.operators.joins import broadcast_if_small
 from stationlake.session import written
 from stationlake.sources.tables import read_table
 
-# Shorter lines repeat by chance and are never removed.
+# Shorter lines resemble each other by chance; of them only exact repeats are removed.
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 # Lines of each bucket that all its lines are compared with at first.
@@ -46,11 +46,11 @@ def _most_edits(size: Column, min_similarity: float) -> Column:
 
 
 def hashed_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """(doc_id, at, line, size, low, high, keys) of the rows (doc_id, at, raw) with enough words.
+    """(doc_id, at, line, size, low, high, keys) of the rows (doc_id, at, raw) that have words.
 
     `line` is the line's hash and `size` its number of words. Each distinct word
     flips one of the 128 bits of `low` and `high`. `keys` are as many of the
-    longest words as a similar line can't lack all of, as hashes.
+    longest words as a similar line can't lack all of, as hashes; NULL for short lines.
     """
     def code(word: Column) -> Column:
         """A hash that sorts long words first."""
@@ -63,9 +63,9 @@ def hashed_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Da
     def summary(words: Column) -> Column:
         return bound(F.array_sort(F.array_distinct(F.transform(words, code))), lambda codes: F.array(F.struct(
             F.xxhash64(words).alias("line"), F.size(words).alias("size"), flipped(codes, 0).alias("low"), flipped(codes, 1).alias("high"),
-            F.slice(codes, 1, _most_edits(F.size(words), min_similarity) + 1).alias("keys"))))
+            F.when(F.size(words) >= MIN_WORDS, F.slice(codes, 1, _most_edits(F.size(words), min_similarity) + 1)).alias("keys"))))
 
-    found = bound(line_words(F.col("raw")), lambda w: F.when(F.size(w) >= MIN_WORDS, summary(w)))
+    found = bound(line_words(F.col("raw")), lambda w: F.when(F.size(w) > 0, summary(w)))
     return lines.select("doc_id", "at", F.inline(found))
 
 
@@ -135,7 +135,8 @@ def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     """`docs` (with doc_id, text) without repeated lines, and `removed_lines`, their number.
 
     Every document is returned, if need be with an empty text. Lines under five
-    words always stay, as do the lines of rows without doc_id. Rows with equal
+    words are removed only if they repeat exactly. Blank lines always stay, as do
+    the lines of rows without doc_id. Rows with equal
     doc_id count as one document, and keep or lose the same lines. NULL texts stay NULL.
     """
     split = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))

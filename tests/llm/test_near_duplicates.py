@@ -164,10 +164,10 @@ def test_one_occurrence_of_each_line_stays(spark):
     passage = text(40, 60)
     # Variants with one changed word each, all of one group.
     variants = [edited(passage, i) for i in range(40)]
-    rows = [(1, f"{passage}\nshort line\n{text(41)}"), (2, f"{text(42)}\n{passage.upper()}\nshort line"), (3, None), (4, ""), (None, passage)]
+    rows = [(1, f"{passage}\nshort line\n{text(41)}"), (2, f"{text(42)}\n\n{passage.upper()}\nShort line\n\nshort lines"), (3, None), (4, ""), (None, passage)]
     rows += [(10 + i, f"{v}\n{text(50 + i)}") for i, v in enumerate(variants)]
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[1].text == rows[0][1] and got[2].text == f"{text(42)}\nshort line"
+    assert got[1].text == rows[0][1] and got[2].text == f"{text(42)}\n\n\nshort lines"
     assert got[3].text is None and got[4].text == "" and got[None].text == passage
     assert all(got[10 + i].text.endswith(text(50 + i)) for i in range(40))
     assert all(got[10 + i].removed_lines == 1 for i in range(40))
