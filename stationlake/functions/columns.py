@@ -10,7 +10,7 @@ import datetime as dt
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.schemas import NON_NEGATIVE_MEASUREMENTS
@@ -107,3 +107,12 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     again for every element; a lambda's own argument isn't.
     """
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a helper column that no column of `df` has, in any case."""
+    taken = {c.lower() for c in df.columns}
+    name = stem
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
