@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import bound
+from stationlake.functions.columns import bound, unused_name
 from stationlake.operators.joins import broadcast_if_small
 from stationlake.session import written
 from stationlake.sources.tables import read_table
@@ -87,5 +87,6 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """`docs` without the documents that hold a benchmark item; rows without doc_id stay."""
-    found = find_benchmark_items(docs, items).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("_found"), "left_anti")
+    name = unused_name(docs, "found")
+    found = find_benchmark_items(docs, items).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(found, docs["doc_id"] == F.col(name), "left_anti")

@@ -1,15 +1,13 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 Lines are compared as sequences of lower-cased words. Two lines are linked if
-their texts are at least 80 % alike by edit distance over words. The search for
-such pairs loses none: at most a fifth of a line's words can be missing from its
-partner, so of any more words than that the partner has at least one. If all
-lines put their words in the same order, the first words of two partners
-therefore have one in common, and lines meet in buckets keyed by these words.
-Long words come first, since few lines share them. Inside a bucket, lengths and
-bit sketches of the words rule out most pairs before texts are compared. Of each
-connected group of lines one occurrence stays: the first one by document and
-line number.
+their texts are at least 80 % alike by edit distance over words. A line's distinct
+words are put in one fixed order, long words first, since few lines share them. An
+edit breaks at most three pairs of neighbours in that order, so lines meet in
+buckets keyed by their first pairs, and what most lines share stays out of them.
+Inside a bucket, lengths and 60-bit SimHashes rule out most pairs before the texts
+are compared. Of each connected group of lines one occurrence stays: the first one
+by document and line number.
 
 A bucket can hold very many variants of one line. Its lines are first compared
 with a few of them only, which joins most variants into one component. Then
@@ -22,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import bound
+from stationlake.functions.columns import bound, unused_name
 from stationlake.operators.graph import connected_components
 from stationlake.operators.joins import broadcast_if_small
 from stationlake.session import written
@@ -31,13 +29,21 @@ from stationlake.sources.tables import read_table
 # Shorter lines resemble each other by chance; of them only exact repeats are removed.
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
+# Neighbouring words that lines meet by. Of lines with a fifth of their words changed, 99 % share one of eight pairs.
+PAIRS = 8
+# Lines with a fifth of their words changed differ in 12 of 60 SimHash bits on average, unrelated ones in 30.
+MAX_DISTANCE = 21
 # Lines of each bucket that all its lines are compared with at first.
 PIVOTS = 4
+# SimHash bits are counted three at a time, in fields of this many bits of one long.
+FIELD = 20
 
 
 def line_words(line: Column) -> Column:
     """The lower-cased words of a line, without the white space around them."""
-    return F.array_remove(F.split(F.lower(line), " "), "")
+    other = r"[\t\r\f\x0B]"
+    spaced = F.when(line.contains("\t") | line.contains("\r") | line.contains("\f") | line.contains("\x0b"), F.regexp_replace(line, other, " ")).otherwise(line)
+    return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
 def _most_edits(size: Column, min_similarity: float) -> Column:
@@ -45,25 +51,26 @@ def _most_edits(size: Column, min_similarity: float) -> Column:
     return F.floor(size * F.lit(1 - min_similarity) + F.lit(1e-9)).cast("int")
 
 
-def hashed_lines(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """(doc_id, at, line, size, low, high, keys) of the rows (doc_id, at, raw) that have words.
+def hashed_lines(lines: DataFrame) -> DataFrame:
+    """(doc_id, at, line, keys) of the rows (doc_id, at, raw) that have words.
 
-    `line` is the line's hash and `size` its number of words. Each distinct word
-    flips one of the 128 bits of `low` and `high`. `keys` are as many of the
-    longest words as a similar line can't lack all of, as hashes; NULL for short lines.
+    `line` is the line's hash. `keys` are hashes of its first pairs of distinct
+    words, long words first; NULL for short lines, and one word stands alone.
     """
+
     def code(word: Column) -> Column:
         """A hash that sorts long words first."""
         return F.shiftleft(F.lit(64).cast("long") - F.least(F.length(word), F.lit(64)), 56).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << 56) - 1)))
 
-    def flipped(codes: Column, half: int) -> Column:
-        return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function(
-            "shiftleft", F.shiftright(c, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(half)).cast("long"), c.bitwiseAND(F.lit(63)).cast("int"))))
+    def pairs(codes: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.least(F.greatest(F.size(codes) - 2, F.lit(0)), F.lit(PAIRS - 1))),
+            lambda i: F.xxhash64(F.get(codes, i), F.get(codes, i + 1)),
+        )
 
     def summary(words: Column) -> Column:
-        return bound(F.array_sort(F.array_distinct(F.transform(words, code))), lambda codes: F.array(F.struct(
-            F.xxhash64(words).alias("line"), F.size(words).alias("size"), flipped(codes, 0).alias("low"), flipped(codes, 1).alias("high"),
-            F.when(F.size(words) >= MIN_WORDS, F.slice(codes, 1, _most_edits(F.size(words), min_similarity) + 1)).alias("keys"))))
+        keys = F.when(F.size(words) >= MIN_WORDS, bound(F.slice(F.sort_array(F.array_distinct(F.transform(words, code))), 1, PAIRS + 1), pairs))
+        return F.array(F.struct(F.xxhash64(words).alias("line"), keys.alias("keys")))
 
     found = bound(line_words(F.col("raw")), lambda w: F.when(F.size(w) > 0, summary(w)))
     return lines.select("doc_id", "at", F.inline(found))
@@ -80,54 +87,72 @@ def _alike(a: Column, b: Column, min_similarity: float) -> Column:
     return F.call_function("levenshtein", a, b, _most_edits(F.greatest(F.length(a), F.length(b)), min_similarity)) >= 0
 
 
+def simhashes(lines: DataFrame) -> DataFrame:
+    """(line, size, bits) of lines (line, words) given as word codes: 60 bits, each the majority of the words' hashes."""
+    fields = sum(1 << (FIELD * i) for i in range(3))
+    word = F.xxhash64("word")
+    counts = lines.select("line", F.explode(F.split("words", "")).alias("word")).filter("word != ''").groupBy("line").agg(
+        F.count(F.lit(1)).alias("size"),
+        *[F.try_sum(F.shiftright(word, i).bitwiseAND(F.lit(fields))).alias(f"ones{i}") for i in range(FIELD)],
+    )
+    bits = F.lit(0).cast("long")
+    for i in range(FIELD):
+        for field in range(3):
+            ones = F.shiftright(f"ones{i}", FIELD * field).bitwiseAND(F.lit((1 << FIELD) - 1))
+            bits = bits.bitwiseOR(F.when(2 * ones > F.col("size"), F.lit(1 << (FIELD * field + i))).otherwise(F.lit(0)))
+    return counts.select("line", F.col("size").cast("int").alias("size"), bits.alias("bits"))
+
+
+def _line_texts(lines: DataFrame, wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """(line, words) of the wanted lines as word codes, read from the first document that has each line."""
+    places = lines.join(broadcast_if_small(wanted), "line").groupBy("doc_id").agg(F.collect_list(F.struct("line", "at")).alias("places"))
+    found = bound(F.split("text", "\n"), lambda ls: F.transform("places", lambda p: F.struct(
+        p["line"].alias("line"), _word_codes(line_words(F.get(ls, p["at"]))).alias("words"))))
+    return (
+        docs.select("doc_id", "text").join(broadcast_if_small(places), "doc_id").select(found.alias("found"))
+        # An inner `inline` would add a filter on the array's size that computes all the texts once more.
+        .select(F.inline_outer("found"))
+        .filter("line IS NOT NULL")
+        .dropDuplicates(["line"])
+    )
+
+
 def _near_lines(lines: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
-    """(node, component) of the lines (line, size, low, high, keys, doc_id, at) that have near duplicates."""
+    """(node, component) of the lines (line, keys, doc_id, at) that have near duplicates."""
     bucket = Window.partitionBy("key")
+    met = written(
+        lines.select("line", F.explode("keys").alias("key")).withColumn("n", F.count(F.lit(1)).over(bucket)).filter("n > 1").select("line", "key"),
+        "line-buckets",
+    )
+    texts = written(_line_texts(lines, met.select("line").distinct(), docs), "line-texts")
     shared = written(
-        lines.select("line", "size", "low", "high", F.explode("keys").alias("key"))
-        .select("*", F.row_number().over(bucket.orderBy("line")).alias("rank"), F.count(F.lit(1)).over(bucket).alias("n"))
-        .filter("n > 1"),
+        met.join(simhashes(texts), "line").select(
+            "*", F.row_number().over(bucket.orderBy("line")).alias("rank"), F.count(F.lit(1)).over(bucket).alias("n")
+        ),
         "line-buckets",
     )
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs (source, target) whose texts are alike; texts come from the first document that has the line."""
-        pairs = written(pairs.distinct(), "line-pairs")
-        wanted = pairs.select(F.explode(F.array("source", "target")).alias("line")).distinct()
-        places = lines.join(broadcast_if_small(wanted), "line").select("line", "doc_id", "at")
-        texts = written(
-            docs.select("doc_id", "text")
-            .join(broadcast_if_small(places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "at")).alias("places"))), "doc_id")
-            .select(bound(F.split("text", "\n"), lambda ls: F.transform("places", lambda p: F.struct(
-                p["line"].alias("line"), _word_codes(line_words(F.get(ls, p["at"]))).alias("words")))).alias("found"))
-            # An inner `inline` would add a filter on the array's size that computes all the texts once more.
-            .select(F.inline_outer("found"))
-            .filter("line IS NOT NULL")
-            .dropDuplicates(["line"]),
-            "line-texts",
-        )
-        a = texts.select(F.col("line").alias("source"), F.col("words").alias("a"))
-        b = texts.select(F.col("line").alias("target"), F.col("words").alias("b"))
-        return pairs.join(a, "source").join(b, "target").filter(_alike(F.col("a"), F.col("b"), min_similarity)).select("source", "target")
-
     def near(left: DataFrame, right: DataFrame, where: str) -> DataFrame:
-        """Pairs of one bucket that lengths and sketches don't rule out: each edit changes two words at most, an added one only one."""
+        """Links (source, target) within buckets: pairs that lengths and SimHashes don't rule out and whose texts are alike."""
         left, right = left.alias("a"), right.alias("b")
-        edits = _most_edits(F.greatest("a.size", "b.size"), min_similarity)
-        flips = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
-        longer = F.abs(F.col("a.size") - F.col("b.size"))
-        close = (longer <= edits) & (flips <= 2 * edits - longer)
-        return left.join(right, (F.col("a.key") == F.col("b.key")) & F.expr(where) & close).select(
-            F.col("a.line").alias("source"), F.col("b.line").alias("target")
+        close = (F.abs(F.col("a.size") - F.col("b.size")) <= _most_edits(F.greatest("a.size", "b.size"), min_similarity)) & (
+            F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MAX_DISTANCE
         )
+        pairs = left.join(right, (F.col("a.key") == F.col("b.key")) & F.expr(where) & close).select(
+            F.col("a.line").alias("source"), F.col("b.line").alias("target")
+        ).distinct()
+        a = texts.select(F.col("line").alias("source"), F.col("words").alias("a"))
+        b = texts.select(F.col("line").alias("target"), F.col("words").alias("b"))
+        alike = pairs.join(a, "source").join(b, "target").filter(_alike(F.col("a"), F.col("b"), min_similarity))
+        return written(alike.select("source", "target"), "line-links")
 
-    links = written(verified(near(shared.filter(F.col("rank") <= PIVOTS), shared, "a.rank < b.rank")), "line-links")
+    links = near(shared.filter(F.col("rank") <= PIVOTS), shared, "a.rank < b.rank")
     found = connected_components(links)
     labelled = shared.filter(F.col("n") > PIVOTS + 1).join(broadcast_if_small(found), F.col("line") == F.col("node"), "left").select(
         *shared.columns, F.coalesce("component", "line").alias("component")
     )
     others = labelled.filter(F.col("rank") > PIVOTS)
-    more = written(verified(near(others, others, "a.rank < b.rank AND a.component != b.component")), "line-links")
+    more = near(others, others, "a.rank < b.rank AND a.component != b.component")
     return found if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -136,15 +161,15 @@ def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
 
     Every document is returned, if need be with an empty text. Lines under five
     words are removed only if they repeat exactly. Blank lines always stay, as do
-    the lines of rows without doc_id. Rows with equal
-    doc_id count as one document, and keep or lose the same lines. NULL texts stay NULL.
+    the lines of rows without doc_id. Rows with equal doc_id count as one document,
+    and keep or lose the same lines. NULL texts stay NULL. Other columns are kept; one
+    named removed_lines is replaced.
     """
     split = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-    occurrences = written(hashed_lines(split, min_similarity), "lines")
+    occurrences = written(hashed_lines(split), "lines")
     lines = written(
-        occurrences.groupBy("line").agg(
-            *[F.first(c).alias(c) for c in ("size", "low", "high", "keys")], F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")
-        ).select("line", "size", "low", "high", "keys", "first.doc_id", "first.at", "n"),
+        occurrences.groupBy("line").agg(F.first("keys").alias("keys"), F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .select("line", "keys", "first.doc_id", "first.at", "n"),
         "distinct-lines",
     )
     groups = _near_lines(lines, docs, min_similarity)
@@ -153,22 +178,23 @@ def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     )
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     repeated = grouped.join(kept, "component").select("line", "kept")
+    doc, gone = unused_name(docs, "doc"), unused_name(docs, "gone")
     removed = (
         occurrences.join(repeated, "line")
         .filter(F.struct("doc_id", "at") != F.col("kept"))
         .groupBy("doc_id")
-        .agg(F.collect_set("at").alias("_removed"))
-        .withColumnRenamed("doc_id", "_doc_id")
+        .agg(F.collect_set("at").alias(gone))
+        .withColumnRenamed("doc_id", doc)
     )
     rest = bound(
         F.split("text", "\n"),
         lambda ls: F.array_join(
-            F.transform(F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), F.col("_removed")), lambda i: F.get(ls, i)), "\n"
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), F.col(gone)), lambda i: F.get(ls, i)), "\n"
         ),
     )
-    return docs.join(removed, docs["doc_id"] == F.col("_doc_id"), "left").select(
-        *[F.when(F.col("_removed").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"],
-        F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"),
+    return docs.join(removed, docs["doc_id"] == F.col(doc), "left").select(
+        *[F.when(F.col(gone).isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"],
+        F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines"),
     )
 
 

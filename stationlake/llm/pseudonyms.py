@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import bound
+from stationlake.functions.columns import bound, unused_name
 from stationlake.sources.tables import read_table
 
 ROUNDS = 8
@@ -190,8 +190,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     # Texts without any digit hold none of the formats but some addresses, which have an @.
     new = F.when(F.col("text").rlike("[0-9@]"), bound(found, rebuilt))
     others = [c for c in docs.columns if c not in ("text", "replaced")]
-    return docs.withColumn("_new", new).select(
-        *others, F.coalesce("_new.text", "text").alias("text"), F.coalesce("_new.replaced", F.lit(0)).alias("replaced")
+    name = unused_name(docs, "new")
+    return docs.withColumn(name, new).select(
+        *others, F.coalesce(f"{name}.text", "text").alias("text"), F.coalesce(f"{name}.replaced", F.lit(0)).alias("replaced")
     )
 
 

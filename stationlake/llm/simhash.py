@@ -27,6 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.functions.columns import unused_name
 from stationlake.operators.graph import connected_components
 from stationlake.operators.joins import broadcast_if_small
 from stationlake.session import written
@@ -253,5 +254,6 @@ def keep_group_heads(docs: DataFrame) -> DataFrame:
     rows with one doc_id all or none are kept.
     """
     groups = near_duplicate_groups(docs)
-    others = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs["doc_id"] == F.col("_other"), "left_anti")
+    other = unused_name(docs, "other")
+    others = groups.filter("component_id < doc_id").select(F.col("doc_id").alias(other)).distinct()
+    return docs.join(others, docs["doc_id"] == F.col(other), "left_anti")

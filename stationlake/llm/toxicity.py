@@ -28,6 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.functions.columns import unused_name
 from stationlake.llm.labelled import labelled_sample, with_predictions
 from stationlake.session import written
 from stationlake.sources.tables import read_table
@@ -202,5 +203,6 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """`docs` without the documents scored `threshold` or more; rows without doc_id stay."""
-    toxic = score_toxicity(docs, labels).filter(F.col("score") >= threshold).select(F.col("doc_id").alias("_toxic")).distinct()
-    return docs.join(toxic, docs["doc_id"] == F.col("_toxic"), "left_anti")
+    name = unused_name(docs, "toxic")
+    toxic = score_toxicity(docs, labels).filter(F.col("score") >= threshold).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(toxic, docs["doc_id"] == F.col(name), "left_anti")

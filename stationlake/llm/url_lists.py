@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.columns import bound
+from stationlake.functions.columns import bound, unused_name
 from stationlake.operators.joins import broadcast_if_small
 
 
@@ -83,10 +83,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .join(broadcast_if_small(active), "pattern")
         .filter("fetched_at >= valid_from AND (valid_to IS NULL OR fetched_at < valid_to)")
     )
+    entry = unused_name(captures, "entry")
     order = F.struct((-F.length("pattern")).alias("a"), F.col("action").alias("b"), F.col("list").alias("c"), F.col("pattern").alias("d"))
-    verdicts = found.groupBy("url", "fetched_at").agg(F.min_by(F.struct("action", "list", "pattern", "valid_from"), order).alias("_entry"))
+    verdicts = found.groupBy("url", "fetched_at").agg(F.min_by(F.struct("action", "list", "pattern", "valid_from"), order).alias(entry))
     return captures.join(verdicts, ["url", "fetched_at"], "left").select(
         *captures.columns,
-        F.coalesce(F.col("_entry.action") == "block", F.lit(False)).alias("blocked"),
-        *[F.col(f"_entry.{c}").alias(c) for c in ("list", "pattern", "valid_from")],
+        F.coalesce(F.col(f"{entry}.action") == "block", F.lit(False)).alias("blocked"),
+        *[F.col(f"{entry}.{c}").alias(c) for c in ("list", "pattern", "valid_from")],
     )
