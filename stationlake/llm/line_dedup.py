@@ -5,9 +5,9 @@ their texts are at least 80 % alike by edit distance over words. A line's distin
 words are put in one fixed order, long words first, since few lines share them. An
 edit breaks at most three pairs of neighbours in that order, so lines meet in
 buckets keyed by their first pairs, and what most lines share stays out of them.
-Inside a bucket, lengths and 60-bit SimHashes rule out most pairs before the texts
-are compared. Of each connected group of lines one occurrence stays: the first one
-by document and line number.
+Inside a bucket, lengths and the parities of words rule out most pairs. For the
+others 60-bit SimHashes are compared, then the texts. Of each connected group of
+lines one occurrence stays: the first one by document and line number.
 
 A bucket can hold very many variants of one line. Its lines are first compared
 with a few of them only, which joins most variants into one component. Then
@@ -52,15 +52,16 @@ def _most_edits(size: Column, min_similarity: float) -> Column:
 
 
 def hashed_lines(lines: DataFrame) -> DataFrame:
-    """(doc_id, at, line, keys) of the rows (doc_id, at, raw) that have words.
+    """(doc_id, at, line, size, odd, keys) of the rows (doc_id, at, raw) that have words.
 
-    `line` is the line's hash. `keys` are hashes of its first pairs of distinct
-    words, long words first; NULL for short lines, and one word stands alone.
+    `line` is the line's hash, `size` its number of words. Each word flips one of
+    the 64 bits of `odd`. `keys` are hashes of the line's first pairs of distinct
+    words, long words first; NULL for short lines.
     """
 
     def code(word: Column) -> Column:
         """A hash that sorts long words first."""
-        return F.shiftleft(F.lit(64).cast("long") - F.least(F.length(word), F.lit(64)), 56).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << 56) - 1)))
+        return F.shiftleft(F.lit(64).cast("long") - F.least(F.octet_length(word), F.lit(64)), 56).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << 56) - 1)))
 
     def pairs(codes: Column) -> Column:
         return F.transform(
@@ -68,11 +69,15 @@ def hashed_lines(lines: DataFrame) -> DataFrame:
             lambda i: F.xxhash64(F.get(codes, i), F.get(codes, i + 1)),
         )
 
-    def summary(words: Column) -> Column:
-        keys = F.when(F.size(words) >= MIN_WORDS, bound(F.slice(F.sort_array(F.array_distinct(F.transform(words, code))), 1, PAIRS + 1), pairs))
-        return F.array(F.struct(F.xxhash64(words).alias("line"), keys.alias("keys")))
+    def summary(codes: Column) -> Column:
+        long_enough = F.size(codes) >= MIN_WORDS
+        keys = bound(F.slice(F.sort_array(F.array_distinct(codes)), 1, PAIRS + 1), pairs)
+        odd = F.aggregate(codes, F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(F.lit(63)).cast("int"))))
+        return F.array(F.struct(
+            F.xxhash64(codes).alias("line"), F.size(codes).alias("size"), F.when(long_enough, odd).alias("odd"), F.when(long_enough, keys).alias("keys")))
 
-    found = bound(line_words(F.col("raw")), lambda w: F.when(F.size(w) > 0, summary(w)))
+    found = bound(F.transform(line_words(F.col("raw")), code), lambda codes: F.when(F.size(codes) > 0, summary(codes)))
     return lines.select("doc_id", "at", F.inline(found))
 
 
@@ -88,19 +93,18 @@ def _alike(a: Column, b: Column, min_similarity: float) -> Column:
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """(line, size, bits) of lines (line, words) given as word codes: 60 bits, each the majority of the words' hashes."""
+    """(line, words, bits) of lines (line, words) given as word codes: 60 bits, each the majority of the words' hashes."""
     fields = sum(1 << (FIELD * i) for i in range(3))
     word = F.xxhash64("word")
-    counts = lines.select("line", F.explode(F.split("words", "")).alias("word")).filter("word != ''").groupBy("line").agg(
-        F.count(F.lit(1)).alias("size"),
+    counts = lines.select("line", "words", F.explode(F.split("words", "")).alias("word")).filter("word != ''").groupBy("line", "words").agg(
         *[F.try_sum(F.shiftright(word, i).bitwiseAND(F.lit(fields))).alias(f"ones{i}") for i in range(FIELD)],
     )
     bits = F.lit(0).cast("long")
     for i in range(FIELD):
         for field in range(3):
             ones = F.shiftright(f"ones{i}", FIELD * field).bitwiseAND(F.lit((1 << FIELD) - 1))
-            bits = bits.bitwiseOR(F.when(2 * ones > F.col("size"), F.lit(1 << (FIELD * field + i))).otherwise(F.lit(0)))
-    return counts.select("line", F.col("size").cast("int").alias("size"), bits.alias("bits"))
+            bits = bits.bitwiseOR(F.when(2 * ones > F.length("words"), F.lit(1 << (FIELD * field + i))).otherwise(F.lit(0)))
+    return counts.select("line", "words", bits.alias("bits"))
 
 
 def _line_texts(lines: DataFrame, wanted: DataFrame, docs: DataFrame) -> DataFrame:
@@ -118,33 +122,39 @@ def _line_texts(lines: DataFrame, wanted: DataFrame, docs: DataFrame) -> DataFra
 
 
 def _near_lines(lines: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
-    """(node, component) of the lines (line, keys, doc_id, at) that have near duplicates."""
+    """(node, component) of the lines (line, size, odd, keys, doc_id, at) that have near duplicates."""
     bucket = Window.partitionBy("key")
     met = written(
         lines.select("line", F.explode("keys").alias("key")).withColumn("n", F.count(F.lit(1)).over(bucket)).filter("n > 1").select("line", "key"),
         "line-buckets",
     )
-    texts = written(_line_texts(lines, met.select("line").distinct(), docs), "line-texts")
     shared = written(
-        met.join(simhashes(texts), "line").select(
+        met.join(lines.select("line", "size", "odd", "keys"), "line").select(
             "*", F.row_number().over(bucket.orderBy("line")).alias("rank"), F.count(F.lit(1)).over(bucket).alias("n")
         ),
         "line-buckets",
     )
 
     def near(left: DataFrame, right: DataFrame, where: str) -> DataFrame:
-        """Links (source, target) within buckets: pairs that lengths and SimHashes don't rule out and whose texts are alike."""
+        """Links (source, target) between lines of a bucket whose texts are alike."""
         left, right = left.alias("a"), right.alias("b")
-        close = (F.abs(F.col("a.size") - F.col("b.size")) <= _most_edits(F.greatest("a.size", "b.size"), min_similarity)) & (
-            F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MAX_DISTANCE
+        # Each edit changes the parity of two words at most, an added word that of one.
+        edits, longer = _most_edits(F.greatest("a.size", "b.size"), min_similarity), F.abs(F.col("a.size") - F.col("b.size"))
+        close = (longer <= edits) & (F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= 2 * edits - longer)
+        # Lines that meet in several buckets are compared in one of them.
+        here = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")
+        pairs = written(
+            left.join(right, (F.col("a.key") == F.col("b.key")) & F.expr(where) & close & here).select(
+                F.col("a.line").alias("source"), F.col("b.line").alias("target")
+            ),
+            "line-pairs",
         )
-        pairs = left.join(right, (F.col("a.key") == F.col("b.key")) & F.expr(where) & close).select(
-            F.col("a.line").alias("source"), F.col("b.line").alias("target")
-        ).distinct()
-        a = texts.select(F.col("line").alias("source"), F.col("words").alias("a"))
-        b = texts.select(F.col("line").alias("target"), F.col("words").alias("b"))
-        alike = pairs.join(a, "source").join(b, "target").filter(_alike(F.col("a"), F.col("b"), min_similarity))
-        return written(alike.select("source", "target"), "line-links")
+        wanted = pairs.select(F.explode(F.array("source", "target")).alias("line")).distinct()
+        texts = written(simhashes(_line_texts(lines, wanted, docs)), "line-texts")
+        a = texts.select(F.col("line").alias("source"), F.struct("bits", "words").alias("a"))
+        b = texts.select(F.col("line").alias("target"), F.struct("bits", "words").alias("b"))
+        alike = (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MAX_DISTANCE) & _alike(F.col("a.words"), F.col("b.words"), min_similarity)
+        return written(pairs.join(a, "source").join(b, "target").filter(alike).select("source", "target"), "line-links")
 
     links = near(shared.filter(F.col("rank") <= PIVOTS), shared, "a.rank < b.rank")
     found = connected_components(links)
@@ -168,8 +178,8 @@ def remove_repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     split = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
     occurrences = written(hashed_lines(split), "lines")
     lines = written(
-        occurrences.groupBy("line").agg(F.first("keys").alias("keys"), F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .select("line", "keys", "first.doc_id", "first.at", "n"),
+        occurrences.groupBy("line").agg(*[F.first(c).alias(c) for c in ("size", "odd", "keys")], F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .select("line", "size", "odd", "keys", "first.doc_id", "first.at", "n"),
         "distinct-lines",
     )
     groups = _near_lines(lines, docs, min_similarity)
