@@ -31,12 +31,16 @@ MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 # Neighbouring words that lines meet by. Of lines with a fifth of their words changed, 99 % share one of eight pairs.
 PAIRS = 8
+# Longest words of a line, repeats included, that the pairs are taken from.
+LONGEST = 32
 # Lines with a fifth of their words changed differ in 12 of 60 SimHash bits on average, unrelated ones in 30.
 MAX_DISTANCE = 21
 # Lines of each bucket that all its lines are compared with at first.
 PIVOTS = 4
 # SimHash bits are counted three at a time, in fields of this many bits of one long.
 FIELD = 20
+# Longs that hold the parities of the words of lines in crowded buckets.
+PARITIES = 4
 
 
 def line_words(line: Column) -> Column:
@@ -60,8 +64,8 @@ def hashed_lines(lines: DataFrame) -> DataFrame:
     """
 
     def code(word: Column) -> Column:
-        """A hash that sorts long words first."""
-        return F.shiftleft(F.lit(64).cast("long") - F.least(F.octet_length(word), F.lit(64)), 56).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << 56) - 1)))
+        """A hash with the word's length in its highest byte."""
+        return F.shiftleft(F.octet_length(word).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
     def pairs(codes: Column) -> Column:
         return F.transform(
@@ -71,7 +75,7 @@ def hashed_lines(lines: DataFrame) -> DataFrame:
 
     def summary(codes: Column) -> Column:
         long_enough = F.size(codes) >= MIN_WORDS
-        keys = bound(F.slice(F.sort_array(F.array_distinct(codes)), 1, PAIRS + 1), pairs)
+        keys = bound(F.slice(F.array_distinct(F.slice(F.sort_array(codes, asc=False), 1, LONGEST)), 1, PAIRS + 1), pairs)
         odd = F.aggregate(codes, F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(
             F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(F.lit(63)).cast("int"))))
         return F.array(F.struct(
@@ -92,19 +96,25 @@ def _alike(a: Column, b: Column, min_similarity: float) -> Column:
     return F.call_function("levenshtein", a, b, _most_edits(F.greatest(F.length(a), F.length(b)), min_similarity)) >= 0
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """(line, words, bits) of lines (line, words) given as word codes: 60 bits, each the majority of the words' hashes."""
+def sketches(lines: DataFrame) -> DataFrame:
+    """(line, words, bits, odd0, odd1, ...) of lines (line, words) given as word codes.
+
+    `bits` is the SimHash: 60 bits, each the majority of the words' hashes. Each
+    word flips one bit of the `odd` columns, as in `hashed_lines`, but of more bits.
+    """
     fields = sum(1 << (FIELD * i) for i in range(3))
     word = F.xxhash64("word")
+    flip = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
     counts = lines.select("line", "words", F.explode(F.split("words", "")).alias("word")).filter("word != ''").groupBy("line", "words").agg(
         *[F.try_sum(F.shiftright(word, i).bitwiseAND(F.lit(fields))).alias(f"ones{i}") for i in range(FIELD)],
+        *[F.bit_xor(F.when(F.shiftright(word, 6).bitwiseAND(F.lit(PARITIES - 1)) == i, flip)).alias(f"odd{i}") for i in range(PARITIES)],
     )
     bits = F.lit(0).cast("long")
     for i in range(FIELD):
         for field in range(3):
             ones = F.shiftright(f"ones{i}", FIELD * field).bitwiseAND(F.lit((1 << FIELD) - 1))
             bits = bits.bitwiseOR(F.when(2 * ones > F.length("words"), F.lit(1 << (FIELD * field + i))).otherwise(F.lit(0)))
-    return counts.select("line", "words", bits.alias("bits"))
+    return counts.select("line", "words", bits.alias("bits"), *[F.coalesce(f"odd{i}", F.lit(0)).alias(f"odd{i}") for i in range(PARITIES)])
 
 
 def _line_texts(lines: DataFrame, wanted: DataFrame, docs: DataFrame) -> DataFrame:
@@ -135,34 +145,37 @@ def _near_lines(lines: DataFrame, docs: DataFrame, min_similarity: float) -> Dat
         "line-buckets",
     )
 
-    def near(left: DataFrame, right: DataFrame, where: str) -> DataFrame:
-        """Links (source, target) between lines of a bucket whose texts are alike."""
+    def possible(left: DataFrame, right: DataFrame, where: str, odd: list[str]) -> DataFrame:
+        """Pairs (source, target) of a bucket that lengths and parities don't rule out."""
         left, right = left.alias("a"), right.alias("b")
         # Each edit changes the parity of two words at most, an added word that of one.
         edits, longer = _most_edits(F.greatest("a.size", "b.size"), min_similarity), F.abs(F.col("a.size") - F.col("b.size"))
-        close = (longer <= edits) & (F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= 2 * edits - longer)
+        flips = sum(F.bit_count(F.col(f"a.{o}").bitwiseXOR(F.col(f"b.{o}"))) for o in odd)
         # Lines that meet in several buckets are compared in one of them.
         here = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")
-        pairs = written(
-            left.join(right, (F.col("a.key") == F.col("b.key")) & F.expr(where) & close & here).select(
-                F.col("a.line").alias("source"), F.col("b.line").alias("target")
-            ),
-            "line-pairs",
-        )
-        wanted = pairs.select(F.explode(F.array("source", "target")).alias("line")).distinct()
-        texts = written(simhashes(_line_texts(lines, wanted, docs)), "line-texts")
+        met_here = (F.col("a.key") == F.col("b.key")) & F.expr(where) & (longer <= edits) & (flips <= 2 * edits - longer) & here
+        return written(left.join(right, met_here).select(F.col("a.line").alias("source"), F.col("b.line").alias("target")), "line-pairs")
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return written(sketches(_line_texts(lines, written(wanted.distinct(), "wanted-lines"), docs)), "line-texts")
+
+    def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """The pairs whose SimHashes are close and whose texts are alike."""
         a = texts.select(F.col("line").alias("source"), F.struct("bits", "words").alias("a"))
         b = texts.select(F.col("line").alias("target"), F.struct("bits", "words").alias("b"))
-        alike = (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MAX_DISTANCE) & _alike(F.col("a.words"), F.col("b.words"), min_similarity)
-        return written(pairs.join(a, "source").join(b, "target").filter(alike).select("source", "target"), "line-links")
+        close = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MAX_DISTANCE
+        same = close & _alike(F.col("a.words"), F.col("b.words"), min_similarity)
+        return written(pairs.join(a, "source").join(b, "target").filter(same).select("source", "target"), "line-links")
 
-    links = near(shared.filter(F.col("rank") <= PIVOTS), shared, "a.rank < b.rank")
+    pairs = possible(shared.filter(F.col("rank") <= PIVOTS), shared, "a.rank < b.rank", ["odd"])
+    links = alike(pairs, texts_of(pairs.select(F.explode(F.array("source", "target")).alias("line"))))
     found = connected_components(links)
-    labelled = shared.filter(F.col("n") > PIVOTS + 1).join(broadcast_if_small(found), F.col("line") == F.col("node"), "left").select(
-        *shared.columns, F.coalesce("component", "line").alias("component")
-    )
-    others = labelled.filter(F.col("rank") > PIVOTS)
-    more = near(others, others, "a.rank < b.rank AND a.component != b.component")
+    others = shared.filter((F.col("n") > PIVOTS + 1) & (F.col("rank") > PIVOTS)).join(
+        broadcast_if_small(found), F.col("line") == F.col("node"), "left"
+    ).select(*shared.columns, F.coalesce("component", "line").alias("component"))
+    texts = texts_of(others.select("line"))
+    wide = written(others.drop("odd").join(texts.drop("words", "bits"), "line"), "crowded-buckets")
+    more = alike(possible(wide, wide, "a.rank < b.rank AND a.component != b.component", [f"odd{i}" for i in range(PARITIES)]), texts)
     return found if more.isEmpty() else connected_components(links.union(more))
 
 
