@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.columns import date_literal, file_year, passes_validation
 from stationlake.operators.joins import broadcast_if_small
-from stationlake.schemas import MIN_FILE_YEAR, OBSERVATION_KEY, SOURCE_ORDER, STAGED_COLUMNS
+from stationlake.schemas import MEASUREMENTS, MIN_FILE_YEAR, NON_NEGATIVE_MEASUREMENTS, OBSERVATION_KEY, SOURCE_ORDER, STAGED_COLUMNS
 
 # Most duplicate rows one task expands from a single repeated line.
 DUPLICATE_CHUNK = 100_000
@@ -139,3 +139,31 @@ def rejected_readings(readings: DataFrame, misfiled: DataFrame, min_year: int =
     duplicates = small.unionByName(large)
     outcomes = invalid.unionByName(duplicates)
     return too_old.unionByName(misfiled_rows).unionByName(outcomes)
+
+
+def recover_rejected_days(readings: DataFrame, misfiled: DataFrame, min_year: int = MIN_FILE_YEAR) -> DataFrame:
+    """The station-days that cleaning loses because their first row is faulty, made good.
+
+    `method` is 'duplicate' where a later row of the day is valid and taken as it
+    is, else 'blanked': the first row, with only its faulty values set to NULL.
+    One aggregation carries both candidates of every day, so the feed is shuffled
+    once and a day with many copies is cut down before that. Rows without a name
+    or date belong to no station-day.
+    """
+    rows = exclude_misfiled(cutoff_file_year(readings, min_year), misfiled).filter(
+        F.col("station_name").isNotNull() & F.col("date").isNotNull()
+    )
+    row = F.struct(*SOURCE_ORDER, *MEASUREMENTS, "state", passes_validation().alias("valid"))
+    best = rows.select(*OBSERVATION_KEY, row.alias("row")).groupBy(*OBSERVATION_KEY).agg(
+        F.min("row").alias("first"), F.min(F.when(F.col("row.valid"), F.col("row"))).alias("valid")
+    )
+    lost = best.filter(~F.col("first.valid")).select(
+        *OBSERVATION_KEY, F.coalesce("valid", "first").alias("row"), F.when(F.col("valid").isNull(), "blanked").otherwise("duplicate").alias("method")
+    )
+    crossed = F.col("row.maximum_temperature") < F.col("row.minimum_temperature")
+
+    def mended(m: str):
+        faulty = F.col(f"row.{m}") < 0 if m in NON_NEGATIVE_MEASUREMENTS else crossed
+        return F.when(~F.coalesce(faulty, F.lit(False)), F.col(f"row.{m}")).alias(m)
+
+    return lost.select(*OBSERVATION_KEY, *[mended(m) for m in MEASUREMENTS], "row.state", "method")

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.columns import passes_validation, unused_name
 from stationlake.operators.joins import anti_join_null_safe
 from stationlake.schemas import (
     MEASUREMENTS,
     OBSERVATION_KEY,
+    SOURCE_ORDER,
     STAGED_SCHEMA,
     STATION_COLUMNS,
     STATION_SCHEMA,
@@ -118,3 +120,26 @@ def ignored_corrections(batch: DataFrame, staged: DataFrame) -> DataFrame:
         pairs.select("station_name", "date", F.col("load_date").alias("staged_load_date"), changed.alias("changed"))
         .filter(F.size("changed") > 0)
     )
+
+
+def replayed_merges(rows: DataFrame, order: list[str]) -> DataFrame:
+    """What insert-only merges of many batches, one after the other, leave in an empty table.
+
+    `rows` are the batches' observation rows before dedup and validation; `order`
+    names the columns that put the batches in order, the last of which tells them
+    apart. Every batch offers its first row of each station-day if that row is
+    valid, and the table keeps the first offer. All merges are one pass over rows
+    clustered by station-day: no batch waits for another.
+    """
+    day = Window.partitionBy(*OBSERVATION_KEY).orderBy(*order, *SOURCE_ORDER)
+    batch = F.col(order[-1])
+    offered = unused_name(rows, "offered")
+    offers = rows.withColumn(offered, ~batch.eqNullSafe(F.lag(batch).over(day)) & passes_validation()).filter(offered)
+    return offers.withColumn(offered, F.row_number().over(day)).filter(F.col(offered) == 1).drop(offered)
+
+
+def replayed_stations(stations: DataFrame, order: list[str]) -> DataFrame:
+    """The first line of every station id over all lists, in the order of the columns `order` and then of lines."""
+    place = unused_name(stations, "place")
+    lines = Window.partitionBy("station_id").orderBy(*order, "line_no")
+    return stations.filter("station_id IS NOT NULL").withColumn(place, F.row_number().over(lines)).filter(F.col(place) == 1).drop(place)

@@ -230,3 +230,35 @@ FROM r JOIN day_states d ON d.station_name = r.station_name AND d.date = r.date
 WHERE r.station_name IN (SELECT station_name FROM multi)
 GROUP BY r.station_name, r.state
 """
+
+
+def recover_rejected_days(spark: SparkSession, folder: str, min_year: int = MIN_FILE_YEAR) -> DataFrame:
+    """Station-days that cleaning loses to a faulty first row, from a valid later row or without the faulty values."""
+    return cleaning.recover_rejected_days(tables.readings(spark, folder), tables.misfiled(spark, folder), min_year)
+
+
+RECOVER_REJECTED_DAYS_SQL = f"""
+WITH candidates AS (
+  SELECT *, {_VALID_SQL} AS valid FROM weather_readings r
+  WHERE {_FILE_YEAR_SQL} >= 2012 AND station_name IS NOT NULL AND date IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM misfiled_stations m WHERE m.station_name = r.station_name AND m.state = r.state)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_name, date ORDER BY member_index, line_no) AS place,
+    row_number() OVER (PARTITION BY station_name, date, valid ORDER BY member_index, line_no) AS place_of_kind,
+    bool_or(valid) OVER (PARTITION BY station_name, date) AS any_valid
+  FROM candidates
+), lost AS (SELECT station_name, date FROM ranked WHERE place = 1 AND NOT valid)
+SELECT station_name, date, {_MEASURES_SQL}, state, 'duplicate' AS method
+FROM ranked JOIN lost USING (station_name, date) WHERE valid AND place_of_kind = 1
+UNION ALL
+SELECT station_name, date,
+  CASE WHEN evapo_transpiration >= 0 THEN evapo_transpiration END, CASE WHEN rain >= 0 THEN rain END,
+  CASE WHEN pan_evaporation >= 0 THEN pan_evaporation END,
+  CASE WHEN maximum_temperature < minimum_temperature THEN NULL ELSE maximum_temperature END,
+  CASE WHEN maximum_temperature < minimum_temperature THEN NULL ELSE minimum_temperature END,
+  CASE WHEN maximum_relative_humidity >= 0 THEN maximum_relative_humidity END,
+  CASE WHEN minimum_relative_humidity >= 0 THEN minimum_relative_humidity END,
+  CASE WHEN average_10m_wind_speed >= 0 THEN average_10m_wind_speed END,
+  CASE WHEN solar_radiation >= 0 THEN solar_radiation END, state, 'blanked'
+FROM ranked WHERE place = 1 AND NOT any_valid
+"""

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import families as fam
+from stationlake.operators.monthly import climate_normals
 from stationlake.operators.monthly import monthly_average as monthly_op
 from stationlake.plans.cleaning import MONTHLY_SELECT_SQL
-from stationlake.schemas import REPORT_STATES, family_schema
+from stationlake.schemas import MEASUREMENTS, REPORT_STATES, family_schema
 from stationlake.session import fresh_folder, resolve_run_date
 from stationlake.sources import tables
 from stationlake.sources.warehouse import Warehouse
@@ -172,3 +173,24 @@ MONTHLY_AVERAGE_FROM_FAMILIES_SQL = (
     + "), rows_in_scope AS (SELECT * FROM wide)"
     + MONTHLY_SELECT_SQL
 )
+
+
+def monthly_climate_normals(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual each station's months were, from the staging table."""
+    return climate_normals(tables.staged(spark, folder))
+
+
+MONTHLY_CLIMATE_NORMALS_SQL = f"""
+WITH days AS (SELECT DISTINCT * EXCLUDE (load_date) FROM staged_observations WHERE station_name IS NOT NULL),
+long AS (UNPIVOT days ON {', '.join(MEASUREMENTS)} INTO NAME measurement VALUE reading),
+means AS (
+  SELECT station_name, state, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, measurement,
+    avg(reading) AS monthly_mean
+  FROM long GROUP BY ALL)
+SELECT m.station_name, m.state, m.year, m.month, m.measurement, m.monthly_mean, avg(p.monthly_mean) AS normal,
+  count(p.monthly_mean) AS other_years, 1 + count(*) FILTER (WHERE p.monthly_mean > m.monthly_mean + 0.000001) AS high_rank,
+  1 + count(*) FILTER (WHERE p.monthly_mean < m.monthly_mean - 0.000001) AS low_rank
+FROM means m LEFT JOIN means p ON p.station_name = m.station_name AND p.state = m.state AND p.month = m.month
+  AND p.measurement = m.measurement AND p.year != m.year
+GROUP BY ALL
+"""

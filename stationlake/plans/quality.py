@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import families as fam
 from stationlake.operators import quality
+from stationlake.operators.contents import differing_keys
 from stationlake.operators.monthly import monthly_average
 from stationlake.plans.models import (
     FAMILY_EVAPO_TRANSPIRATION_SQL,
@@ -21,8 +23,9 @@ from stationlake.plans.models import (
     MONTHLY_AVERAGE_SQL,
     new_warehouse,
 )
-from stationlake.schemas import REPORT_STATES
-from stationlake.session import resolve_run_date
+from stationlake.plans.refresh import load_in_two_steps
+from stationlake.schemas import FAMILIES, REPORT_STATES, family_schema
+from stationlake.session import resolve_run_date, written
 from stationlake.sources import tables
 
 
@@ -70,14 +73,37 @@ def quality_report(spark: SparkSession, folder: str, run_date: dt.date | None =
     return wh.read("quality_report")
 
 
-def reconcile_row_counts(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+def reconcile_row_counts(
+    spark: SparkSession, folder: str, run_date: dt.date | None = None, fail_on_mismatch: bool = False
+) -> DataFrame:
     """Staging row count against each family table's distinct row count.
 
-    Returns the comparison; `operators.quality.raise_on_mismatch` turns a
-    mismatch into a failed job.
+    With `fail_on_mismatch` the job fails if any family's count differs.
     """
     families, _ = _models(spark, folder, run_date)
-    return quality.reconcile_counts(tables.staged(spark, folder), families)
+    report = written(quality.reconcile_counts(tables.staged(spark, folder), families), "reconciliation")
+    if fail_on_mismatch:
+        quality.raise_on_mismatch(report)
+    return report
+
+
+def reconcile_table_contents(
+    spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 1, 1), run_date: dt.date | None = None
+) -> DataFrame:
+    """Station-days whose rows differ between staging and a family table that two loads have filled."""
+    run_date, staged = resolve_run_date(run_date), tables.staged(spark, folder)
+    wh = new_warehouse(spark, "reconcile-contents")
+    found = []
+    for family, measurements in FAMILIES.items():
+        load_in_two_steps(wh, staged, family, cutoff, run_date)
+        columns = ["station_name", "date", "state", *measurements]
+        table = wh.read(family, family_schema(family))
+        differing = differing_keys(staged.withColumn("year", F.year("date")), table, columns, ["station_name", "date"])
+        found.append(differing.select(
+            F.lit(family).alias("family"), "station_name", "date", F.col("left_rows").alias("staging_rows"),
+            F.col("right_rows").alias("family_rows"), "difference",
+        ))
+    return written(reduce(DataFrame.unionByName, found), "differing-days")
 
 
 _FAMILY_SQL = {

@@ -4,10 +4,18 @@ Tables are written with Spark's file committers, so a failed job leaves no
 partial files behind. Appends are made idempotent by the jobs themselves: each
 one appends only keys the table does not hold yet, so rerunning a job after a
 stop part-way through its writes adds exactly what is still missing.
+
+Partitions are replaced by a swap: the new ones are written beside the table and
+marked as ready, then each folder is moved into the place of the old one. Whoever
+opens the table next finishes a swap that stopped half-way, so no row is ever
+missing or there twice. Replaced folders are kept; their retention is left to
+operations. Moving a folder has to be one step, as it is on HDFS.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,6 +23,8 @@ from pyspark.sql.types import StructType
 MAX_RECORDS_PER_FILE = 5_000_000
 # Columns rows are clustered on inside each written file, when a table has them.
 CLUSTER_COLUMNS = ("station_name", "date")
+# New partitions on their way into a table, and those they replaced.
+SWAPS = "_swaps"
 
 
 class Warehouse:
@@ -38,6 +48,58 @@ class Warehouse:
                 return True
         return False
 
+    def _files(self, path: str):
+        """The file system that holds `path`, and `path` as it takes it."""
+        jvm = self.spark.sparkContext._jvm
+        where = jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), where
+
+    def _children(self, path: str) -> list[str]:
+        """Names in the folder `path` that aren't hidden; none if there is no such folder."""
+        fs, where = self._files(path)
+        names = [s.getPath().getName() for s in fs.listStatus(where)] if fs.exists(where) else []
+        return sorted(n for n in names if not n.startswith(("_", ".")))
+
+    def _move(self, source: str, target: str) -> None:
+        fs, where = self._files(source)
+        if not fs.rename(where, self._files(target)[1]):
+            raise OSError(f"could not move {source} to {target}")
+
+    def partition_files(self, name: str) -> dict[str, tuple[int, int]]:
+        """Number and total bytes of the data files in every partition folder of a table with one partition column."""
+        self.settle(name)
+        found = {}
+        for folder in self._children(self.path(name)):
+            fs, where = self._files(f"{self.path(name)}/{folder}")
+            sizes = [s.getLen() for s in fs.listStatus(where) if not s.getPath().getName().startswith(("_", "."))]
+            found[folder] = (len(sizes), sum(sizes))
+        return found
+
+    def swap_folder(self, name: str) -> str:
+        """A new folder for partitions that are to replace some of the table's: write them to `<folder>/new`."""
+        return f"{self.root}/{SWAPS}/{name}/{uuid.uuid4().hex}"
+
+    def swap(self, name: str, folder: str) -> None:
+        """Put the partitions under `<folder>/new` in the place of the table's."""
+        for part in ("old", "ready"):
+            fs, where = self._files(f"{folder}/{part}")
+            fs.mkdirs(where)
+        self.settle(name)
+
+    def settle(self, name: str) -> None:
+        """Finish swaps of the table that were ready but stopped half-way."""
+        for run in self._children(f"{self.root}/{SWAPS}/{name}"):
+            folder = f"{self.root}/{SWAPS}/{name}/{run}"
+            if "ready" not in self._children(folder):
+                continue
+            for part in self._children(f"{folder}/new"):
+                place = f"{self.path(name)}/{part}"
+                fs, where = self._files(place)
+                if fs.exists(where):
+                    self._move(place, f"{folder}/old/{part}")
+                self._move(f"{folder}/new/{part}", place)
+            self._move(f"{folder}/ready", f"{folder}/done")
+
     def finished(self, name: str) -> bool:
         """True once a whole write of the table has been committed.
 
@@ -49,6 +111,7 @@ class Warehouse:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table, or an empty frame of `schema` when it was never written."""
+        self.settle(name)
         if not self.exists(name):
             if schema is None:
                 raise FileNotFoundError(self.path(name))
@@ -75,6 +138,7 @@ class Warehouse:
     def _write(
         self, df: DataFrame, name: str, mode: str, partition_by: list[str] | None, overwrite_mode: str | None = None
     ) -> None:
+        self.settle(name)
         if partition_by:
             # Rebalance on the partition columns: AQE splits hot partitions and
             # merges small ones, so each year gets a few right-sized files
