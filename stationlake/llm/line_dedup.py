@@ -17,6 +17,8 @@ components is missed, and no group of variants is expanded into all of its pairs
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,17 +105,19 @@ def sketches(lines: DataFrame) -> DataFrame:
     word flips one bit of the `odd` columns, as in `hashed_lines`, but of more bits.
     """
     fields = sum(1 << (FIELD * i) for i in range(3))
-    word = F.xxhash64("word")
+    word = F.col("hash")
     flip = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
-    counts = lines.select("line", "words", F.explode(F.split("words", "")).alias("word")).filter("word != ''").groupBy("line", "words").agg(
+    counts = lines.select("line", "words", F.explode(F.split("words", "")).alias("word")).filter("word != ''").select(
+        "line", "words", F.xxhash64("word").alias("hash")
+    ).groupBy("line", "words").agg(
         *[F.try_sum(F.shiftright(word, i).bitwiseAND(F.lit(fields))).alias(f"ones{i}") for i in range(FIELD)],
         *[F.bit_xor(F.when(F.shiftright(word, 6).bitwiseAND(F.lit(PARITIES - 1)) == i, flip)).alias(f"odd{i}") for i in range(PARITIES)],
     )
-    bits = F.lit(0).cast("long")
-    for i in range(FIELD):
-        for field in range(3):
-            ones = F.shiftright(f"ones{i}", FIELD * field).bitwiseAND(F.lit((1 << FIELD) - 1))
-            bits = bits.bitwiseOR(F.when(2 * ones > F.length("words"), F.lit(1 << (FIELD * field + i))).otherwise(F.lit(0)))
+    # Added to a count of more than half the words, this sets the highest bit of the count's field.
+    rest = ((1 << (FIELD - 1)) - 1 - F.floor(F.length("words") / 2)) * F.lit(fields)
+    most = [F.try_add(F.coalesce(f"ones{i}", F.lit(0)), F.col("rest")).bitwiseAND(F.lit(fields << (FIELD - 1))) for i in range(FIELD)]
+    counts = counts.withColumn("rest", rest)
+    bits = reduce(Column.bitwiseOR, [F.shiftrightunsigned(m, FIELD - 1 - i) for i, m in enumerate(most)])
     return counts.select("line", "words", bits.alias("bits"), *[F.coalesce(f"odd{i}", F.lit(0)).alias(f"odd{i}") for i in range(PARITIES)])
 
 
@@ -134,14 +138,10 @@ def _line_texts(lines: DataFrame, wanted: DataFrame, docs: DataFrame) -> DataFra
 def _near_lines(lines: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
     """(node, component) of the lines (line, size, odd, keys, doc_id, at) that have near duplicates."""
     bucket = Window.partitionBy("key")
-    met = written(
-        lines.select("line", F.explode("keys").alias("key")).withColumn("n", F.count(F.lit(1)).over(bucket)).filter("n > 1").select("line", "key"),
-        "line-buckets",
-    )
     shared = written(
-        met.join(lines.select("line", "size", "odd", "keys"), "line").select(
-            "*", F.row_number().over(bucket.orderBy("line")).alias("rank"), F.count(F.lit(1)).over(bucket).alias("n")
-        ),
+        lines.select("line", "size", "odd", F.explode("keys").alias("key"))
+        .select("*", F.row_number().over(bucket.orderBy("line")).alias("rank"), F.count(F.lit(1)).over(bucket).alias("n"))
+        .filter("n > 1"),
         "line-buckets",
     )
 
@@ -151,10 +151,8 @@ def _near_lines(lines: DataFrame, docs: DataFrame, min_similarity: float) -> Dat
         # Each edit changes the parity of two words at most, an added word that of one.
         edits, longer = _most_edits(F.greatest("a.size", "b.size"), min_similarity), F.abs(F.col("a.size") - F.col("b.size"))
         flips = sum(F.bit_count(F.col(f"a.{o}").bitwiseXOR(F.col(f"b.{o}"))) for o in odd)
-        # Lines that meet in several buckets are compared in one of them.
-        here = F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key")
-        met_here = (F.col("a.key") == F.col("b.key")) & F.expr(where) & (longer <= edits) & (flips <= 2 * edits - longer) & here
-        return written(left.join(right, met_here).select(F.col("a.line").alias("source"), F.col("b.line").alias("target")), "line-pairs")
+        close = (F.col("a.key") == F.col("b.key")) & F.expr(where) & (longer <= edits) & (flips <= 2 * edits - longer)
+        return written(left.join(right, close).select(F.col("a.line").alias("source"), F.col("b.line").alias("target")).distinct(), "line-pairs")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         return written(sketches(_line_texts(lines, written(wanted.distinct(), "wanted-lines"), docs)), "line-texts")
