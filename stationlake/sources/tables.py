@@ -12,6 +12,8 @@ TABLE_NAMES = (
     "archive_entries",
     "landed_archives",
     "misfiled_stations",
+    "station_lists",
+    "regional_readings",
 )
 
 
@@ -51,3 +53,8 @@ def landed_archives(spark: SparkSession, folder: str) -> DataFrame:
 def misfiled(spark: SparkSession, folder: str) -> DataFrame:
     """(station_name, state) pairs whose rows are misfiled copies."""
     return read_table(spark, folder, "misfiled_stations")
+
+
+def station_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all dated station lists."""
+    return read_table(spark, folder, "station_lists")
