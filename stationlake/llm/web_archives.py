@@ -16,6 +16,7 @@ payload and the others become revisits that point to it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import sys
@@ -81,9 +82,10 @@ def _parts(record: dict) -> tuple[bytes, bytes]:
     """HTTP header and payload; anything but an HTTP response is all payload."""
     content = record["content"]
     if content.startswith(b"HTTP/"):
-        head, gap, payload = content.partition(b"\r\n\r\n")
+        # Some servers end their header lines with a bare line feed.
+        gap = re.search(rb"\r?\n\r?\n", content)
         if gap:
-            return head + gap, payload
+            return content[: gap.end()], content[gap.end() :]
     return b"", content
 
 
@@ -129,18 +131,31 @@ def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(held, schema=schema)
 
 
+def _unpacked(content: bytes, name: str) -> bytes:
+    """The content of an ARC file that may be compressed, as a whole or record by record."""
+    if not content.startswith(b"\x1f\x8b"):
+        return content
+    try:
+        return gzip.decompress(content)
+    except (EOFError, OSError, zlib.error) as err:
+        raise ValueError(f"{name} can't be unpacked: {err}") from err
+
+
 def _each_record(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict]]:
     for batch in batches:
         paths, contents = batch.columns
         for i in range(batch.num_rows):
             name = paths[i].as_py()
-            for record in arc_records(contents[i].as_py() or b"", name):
+            for record in arc_records(_unpacked(contents[i].as_py() or b"", name), name):
                 yield record_id(name, record["offset_in_archive"]), record
 
 
 def _rank_header(name: bytes, http: bytes) -> int | None:
+    """The number in a response's header field; the least possible one without the field, NULL for other records."""
+    if not http:
+        return None
     found = re.search(rb"(?im)^" + re.escape(name) + rb":[ \t]*(-?\d+)[ \t]*\r?$", http)
-    return int(found[1]) if found else None
+    return int(found[1]) if found else -(1 << 63)
 
 
 def _digests(rank_header: str, min_bytes: int):
@@ -214,10 +229,11 @@ def _write_archives(folder: str):
 def convert(archives: DataFrame, folder: str, rank_header: str = "Content-Length", min_bytes: int = 0) -> DataFrame:
     """Convert ARC files to WARC archives under `folder`; returns (path, records, bytes) of each.
 
-    `archives` holds (path, content), as the `binaryFile` source reads them.
+    `archives` holds (path, content), as the `binaryFile` source reads them; files
+    may be gzipped.
     Of HTTP records with equal payloads of at least `min_bytes` bytes, the one
     with the largest number in the response header `rank_header` keeps the
-    payload (then the one with the larger record id); the others become revisits.
+    payload (then the one with the larger record id; responses without it come last); the others become revisits.
     Records other than HTTP responses always keep their content. Only files in
     the returned list belong to the result: a stopped or repeated task may leave
     others behind. Damaged archives fail the job with their name and position.

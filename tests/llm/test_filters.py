@@ -144,3 +144,16 @@ def test_mixing_keeps_budgets_and_repetition(spark):
     assert max(used[s] / size[s] for s in weight) > 2.5
     assert max(Counter((r.source, r["pass"], r.doc_id) for r in got).values()) == 1
     assert len({(r.source, r["pass"], r.position) for r in got}) == len(got)
+
+
+def test_gzipped_archives_and_odd_response_headers_are_converted(spark):
+    bare = b"HTTP/1.0 200 OK\nServer: x\n\nsame"
+    first, second = arc(1, [("http://a", bare), ("http://b", b"HTTP/1.0 200 OK\r\n\r\nsame")]), arc(1, [("http://c", b"HTTP/1.0 200 OK\r\nContent-Length: 4\r\n\r\nsame")])
+    # One file is packed as a whole, the other in two members.
+    files = [("a.arc.gz", gzip.compress(first)), ("b.arc.gz", gzip.compress(second[:40]) + gzip.compress(second[40:]))]
+    listed = web_archives.convert(spark.createDataFrame(files, "path string, content binary"), fresh_folder(spark, "warc-gz"))
+    got = {r.uri: r for r in web_archives.read_archives(listed).collect()}
+    assert {u: r.record_type for u, r in got.items()} == {"http://a": "revisit", "http://b": "revisit", "http://c": "response"}
+    assert all(r.refers_to.endswith(got["http://c"].record_id.split(":")[-1].rstrip(">")) or got["http://c"].record_id in r.refers_to for u, r in got.items() if u != "http://c")
+    with pytest.raises(ValueError):
+        web_archives._unpacked(files[0][1][:-9], "cut")
