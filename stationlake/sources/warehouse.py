@@ -65,6 +65,10 @@ class Warehouse:
         if not fs.rename(where, self._files(target)[1]):
             raise OSError(f"could not move {source} to {target}")
 
+    def load_names(self, name: str) -> list[str]:
+        """Names of the loads that have a folder `load=...` of their own in a table."""
+        return [c.split("=", 1)[1] for c in self._children(self.path(name)) if c.startswith("load=")]
+
     def partition_files(self, name: str) -> dict[str, tuple[int, int]]:
         """Number and total bytes of the data files in every partition folder of a table with one partition column."""
         self.settle(name)

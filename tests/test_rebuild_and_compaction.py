@@ -142,3 +142,26 @@ def test_the_monthly_run_stages_before_it_refreshes(spark):
 
     want = monthly_average(stage_snapshot(spark, folder, DAY).select("station_name", "date", *MEASUREMENTS, "state"), DAY)
     assert got.count() == want.count() and got.drop("load_date").exceptAll(want.drop("load_date").select(*got.drop("load_date").columns)).count() == 0
+
+
+def test_loads_in_any_steps_give_the_same_monthly_table(spark, monkeypatch):
+    from stationlake.operators.monthly import monthly_average
+    from stationlake.plans import monthly_state
+
+    staged = tables.staged(spark, data_dir("odd"))
+    want = {(r.station_name, r.state, r.year, r.month): r for r in monthly_average(staged, DAY).collect()}
+    wh = Warehouse(spark, fresh_folder(spark, "monthly-steps"))
+    parts = [staged.filter(f"pmod(hash(station_name, date), 3) = {i}") for i in range(3)]
+    monthly_state.update_monthly_average(wh, parts[0], "a", DAY)
+    # The second load stops before its averages are stored; the third one makes up for it.
+    monkeypatch.setattr(Warehouse, "overwrite", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        monthly_state.update_monthly_average(wh, parts[1], "b", DAY)
+    monkeypatch.undo()
+    monthly_state.update_monthly_average(wh, parts[2].union(parts[0]), "c", DAY)
+    got = {(r.station_name, r.state, r.year, r.month): r for r in wh.read("monthly_average").collect()}
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        for name in monthly_state.NAMES:
+            assert got[key][name] == (None if row[name] is None else pytest.approx(row[name]))
+    assert monthly_state.update_monthly_average(wh, staged, "d", DAY).count() == 0
