@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.columns import normalised_name
+from stationlake.operators.graph import connected_components
 from stationlake.operators.joins import broadcast_if_small
 from stationlake.plans.models import new_warehouse
 from stationlake.sources import tables
@@ -81,6 +82,36 @@ def locate_observations(spark: SparkSession, folder: str) -> DataFrame:
     return located_days(tables.staged(spark, folder), station_history(spark, folder))
 
 
+def lineages(lists: DataFrame) -> DataFrame:
+    """The chain of station numbers each station_id belongs to, and its place in it.
+
+    An id continues another one if it first appears on the list after the other's
+    last, under the same state and name, and neither has a second such neighbour.
+    Names are compared without regard to case and spacing. So stations that share a
+    name while both are listed stay apart.
+    """
+    dates = lists.select("list_date").distinct().select("list_date", F.lead("list_date").over(Window.orderBy("list_date")).alias("next_list"))
+    listed = lists.groupBy("station_id").agg(F.min("list_date").alias("first_listed"), F.max("list_date").alias("last_listed"))
+    names = lists.join(listed, "station_id").select("station_id", "state", normalised_name().alias("name"), "list_date", "first_listed", "last_listed")
+    ends = names.filter("list_date = last_listed").join(broadcast_if_small(dates), "list_date").select(
+        F.col("station_id").alias("source"), "state", "name", F.col("next_list").alias("list_date")).distinct()
+    starts = names.filter("list_date = first_listed").select(F.col("station_id").alias("target"), "state", "name", "list_date").distinct()
+    possible = ends.join(starts, ["state", "name", "list_date"]).select("source", "target").distinct()
+    only = [possible.groupBy(end).agg(F.count(F.lit(1)).alias("n")).filter("n = 1").select(end) for end in ("source", "target")]
+    chains = connected_components(possible.join(only[0], "source", "left_semi").join(only[1], "target", "left_semi"))
+    chained = listed.join(chains, listed["station_id"] == chains["node"], "left").withColumn("chain", F.coalesce("component", "station_id"))
+    # Along a chain every id is first listed after the one before it.
+    chain = Window.partitionBy("chain").orderBy("first_listed")
+    return chained.select(
+        "station_id", F.first("station_id").over(chain).alias("lineage_id"), F.row_number().over(chain).alias("position"), "first_listed", "last_listed"
+    )
+
+
+def station_lineages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stations of all dated lists, followed through new numbers."""
+    return lineages(tables.station_lists(spark, folder))
+
+
 _NAME_SQL = r"upper(regexp_replace(regexp_replace(station_name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))"
 
 STATION_HISTORY_SQL = f"""
@@ -110,3 +141,16 @@ SELECT station_name, state, date, candidates, CASE WHEN candidates = 1 THEN stat
   (SELECT longitude FROM history h WHERE candidates = 1 AND h.station_id = found.station_id AND date >= h.valid_from AND (h.valid_to IS NULL OR date < h.valid_to)) AS longitude
 FROM found
 """
+
+STATION_LINEAGES_SQL = f"""
+WITH RECURSIVE dates AS (SELECT list_date, lead(list_date) OVER (ORDER BY list_date) AS next_list FROM (SELECT DISTINCT list_date FROM station_lists)),
+listed AS (SELECT station_id, min(list_date) AS first_listed, max(list_date) AS last_listed FROM station_lists GROUP BY ALL),
+names AS (SELECT station_id, state, {_NAME_SQL} AS name, list_date, first_listed, last_listed FROM station_lists JOIN listed USING (station_id)),
+possible AS (SELECT DISTINCT a.station_id AS earlier, b.station_id AS later FROM names a JOIN dates d ON d.list_date = a.last_listed AND a.list_date = a.last_listed
+  JOIN names b ON b.list_date = b.first_listed AND b.first_listed = d.next_list AND b.state = a.state AND b.name = a.name),
+links AS (SELECT * FROM possible QUALIFY count(*) OVER (PARTITION BY earlier) = 1 AND count(*) OVER (PARTITION BY later) = 1),
+chains AS (
+  SELECT station_id, station_id AS lineage_id, 1 AS position FROM listed WHERE station_id NOT IN (SELECT later FROM links)
+  UNION ALL SELECT l.later, c.lineage_id, c.position + 1 FROM chains c JOIN links l ON l.earlier = c.station_id)
+SELECT station_id, lineage_id, position, first_listed, last_listed FROM chains JOIN listed USING (station_id)
+"""

@@ -276,3 +276,26 @@ def reading_anomaly_flags(spark: SparkSession, folder: str, z: float = 4.0, jump
         "station_name", "state", "date", "seasonal_outliers",
         F.coalesce(F.col("temperature_jump"), F.lit(False)).alias("temperature_jump"),
     )
+
+
+def station_series_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """When each staged station's temperatures shifted most against the rest of its state."""
+    return series.series_breaks(tables.staged(spark, folder))
+
+
+STATION_SERIES_BREAKS_SQL = """
+WITH days AS (SELECT DISTINCT * EXCLUDE (load_date) FROM staged_observations WHERE station_name IS NOT NULL AND maximum_temperature IS NOT NULL AND date IS NOT NULL),
+means AS (SELECT station_name, state, CAST(date_trunc('month', date) AS DATE) AS month, avg(maximum_temperature) AS m FROM days GROUP BY ALL),
+own AS (SELECT *, m - avg(m) OVER (PARTITION BY station_name, state, month(month)) AS a FROM means),
+apart AS (SELECT x.station_name, x.state, x.month, x.a - avg(o.a) AS d FROM own x
+  JOIN own o ON o.state = x.state AND o.month = x.month AND o.station_name != x.station_name GROUP BY x.station_name, x.state, x.month, x.a),
+z AS (SELECT *, count(*) OVER s AS n, avg(d) OVER s AS centre, stddev_pop(d) OVER s AS spread, row_number() OVER (PARTITION BY station_name, state ORDER BY month) AS k
+  FROM apart WINDOW s AS (PARTITION BY station_name, state)),
+cuts AS (SELECT c.station_name, c.state, c.n, c.k, c.month,
+    avg((r.d - c.centre) / c.spread) FILTER (r.k <= c.k) AS z1, avg((r.d - c.centre) / c.spread) FILTER (r.k > c.k) AS z2,
+    avg(r.d) FILTER (r.k > c.k) - avg(r.d) FILTER (r.k <= c.k) AS shift
+  FROM z c JOIN z r ON r.station_name = c.station_name AND r.state = c.state
+  WHERE c.k < c.n AND c.n >= 24 AND c.spread > 0.000001 GROUP BY ALL)
+SELECT station_name, state, n AS months, k * z1 * z1 + (n - k) * z2 * z2 AS t_max, month AS last_month, shift
+FROM cuts QUALIFY row_number() OVER (PARTITION BY station_name, state ORDER BY t_max DESC, k) = 1
+"""

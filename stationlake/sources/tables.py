@@ -58,3 +58,8 @@ def misfiled(spark: SparkSession, folder: str) -> DataFrame:
 def station_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all dated station lists."""
     return read_table(spark, folder, "station_lists")
+
+
+def regional(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily readings of the second feed, which has station names of its own."""
+    return read_table(spark, folder, "regional_readings")

@@ -90,6 +90,12 @@ class Warehouse:
             fs.mkdirs(where)
         self.settle(name)
 
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
+        """Replace the partitions present in `df`, which may read the table itself, by a swap."""
+        folder = self.swap_folder(name)
+        self.replace(df, f"{folder.removeprefix(self.root + '/')}/new", partition_by)
+        self.swap(name, folder)
+
     def settle(self, name: str) -> None:
         """Finish swaps of the table that were ready but stopped half-way."""
         for run in self._children(f"{self.root}/{SWAPS}/{name}"):
