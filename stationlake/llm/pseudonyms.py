@@ -13,6 +13,7 @@ half to the other, in turns. All of it is built-in column functions.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -196,6 +197,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     )
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
-    """The whole `documents` table with pseudonyms for personal values."""
-    return pseudonymise(read_table(spark, folder, "documents").select("doc_id", "text"), key)
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """The whole `documents` table with pseudonyms for personal values.
+
+    Whoever knows the key can reverse them. Without one a secret key is drawn for
+    this run, so pseudonyms of different runs can't be linked.
+    """
+    return pseudonymise(read_table(spark, folder, "documents").select("doc_id", "text"), key or secrets.token_hex(16))
