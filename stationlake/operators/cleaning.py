@@ -83,62 +83,44 @@ def rejected_readings(readings: DataFrame, misfiled: DataFrame, min_year: int =
     Repeats of one line (same member_index and line_no) are identical, so the
     lines are counted first; then each station-day's first line is found with
     a keyed aggregate (partial aggregation map-side, so a hot key never lands
-    whole on one task) and joined back to the counted lines.
+    whole on one task) and joined to the counted lines. All reasons of a line come
+    out of that one join.
     """
-    fy = file_year("member_path")
-    base = readings.select(
-        "member_index", "line_no", "station_name", "date", "state", "member_path",
-        passes_validation().alias("_valid"),
-    )
-    too_old = base.filter(F.coalesce(fy < F.lit(min_year), F.lit(True))).select(
-        "member_index", "line_no", "station_name", "date", "state", F.lit("file_year").alias("reason")
-    )
-    recent = base.filter(fy >= F.lit(min_year))
+    keys = ["member_index", "line_no", "station_name", "date", "state"]
     pairs = broadcast_if_small(misfiled.select("station_name", "state").distinct())
-    flagged = recent.join(
+    listed = readings.select(*keys, file_year("member_path").alias("_year"), passes_validation().alias("_valid")).join(
         pairs.withColumn("_listed", F.lit(True)), ["station_name", "state"], "left"
     )
-    misfiled_rows = flagged.filter(F.col("_listed")).select(
-        "member_index", "line_no", "station_name", "date", "state", F.lit("misfiled").alias("reason")
-    )
-    candidates = flagged.filter(F.col("_listed").isNull())
-
-    lines = candidates.groupBy(
-        "member_index", "line_no", "station_name", "date", "state", "_valid"
-    ).agg(F.count(F.lit(1)).alias("_copies"))
-    firsts = lines.groupBy("station_name", "date").agg(
+    too_old = F.coalesce(F.col("_year") < F.lit(min_year), F.lit(True))
+    tagged = listed.select(*keys, "_valid", F.when(too_old, "file_year").when(F.col("_listed"), "misfiled").alias("_dropped"))
+    lines = tagged.groupBy(*keys, "_valid", "_dropped").agg(F.count(F.lit(1)).alias("_copies"))
+    firsts = tagged.filter("_dropped IS NULL").groupBy(F.col("station_name").alias("_fn"), F.col("date").alias("_fd")).agg(
         F.min(F.struct("member_index", "line_no")).alias("_first")
     )
-    joined = lines.join(
-        firsts.withColumnRenamed("station_name", "_fn").withColumnRenamed("date", "_fd"),
-        lines["station_name"].eqNullSafe(F.col("_fn")) & lines["date"].eqNullSafe(F.col("_fd")),
-    )
-    is_first = (F.col("_first.member_index") == F.col("member_index")) & (
-        F.col("_first.line_no") == F.col("line_no")
-    )
-    keys = ["member_index", "line_no", "station_name", "date", "state"]
+    joined = lines.join(firsts, lines["station_name"].eqNullSafe(F.col("_fn")) & lines["date"].eqNullSafe(F.col("_fd")), "left")
+    is_first = F.col("_dropped").isNull() & (F.col("_first") == F.struct("member_index", "line_no"))
     # The first line of a key yields one kept or invalid row and its other
     # copies are duplicates; every copy of any later line is a duplicate.
-    invalid = joined.filter(is_first & ~F.col("_valid")).select(*keys, F.lit("invalid").alias("reason"))
-    dup_count = F.when(is_first, F.col("_copies") - 1).otherwise(F.col("_copies"))
-    counted = joined.select(*keys, dup_count.alias("_n")).filter(F.col("_n") > 0)
+    counted = joined.select(
+        *keys,
+        F.coalesce("_dropped", F.lit("duplicate")).alias("_reason"),
+        (F.col("_copies") - F.when(is_first, 1).otherwise(0)).alias("_n"),
+        F.when(is_first & ~F.col("_valid"), F.array(F.lit("invalid"))).otherwise(F.array().cast("array<string>")).alias("_invalid"),
+    )
     # A line may be repeated any number of times. Lines with up to
     # DUPLICATE_CHUNK copies expand in place; larger ones are cut into chunks
     # of at most DUPLICATE_CHUNK that are spread over tasks before they are
     # expanded, so no task ever materialises one line's copies whole.
-    small = counted.filter(F.col("_n") <= DUPLICATE_CHUNK).select(
-        *keys, F.explode(F.array_repeat(F.lit("duplicate"), F.col("_n").cast("int"))).alias("reason")
-    )
+    in_place = F.when(F.col("_n") <= DUPLICATE_CHUNK, F.col("_n")).otherwise(0).cast("int")
+    small = counted.select(*keys, F.explode(F.concat(F.array_repeat("_reason", in_place), "_invalid")).alias("reason"))
     chunks = counted.filter(F.col("_n") > DUPLICATE_CHUNK).select(
-        *keys, "_n",
+        *keys, "_reason", "_n",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / DUPLICATE_CHUNK))).alias("_c"),
-    ).select(*keys, F.least(F.lit(DUPLICATE_CHUNK), F.col("_n") - F.col("_c") * DUPLICATE_CHUNK).alias("_size"), "_c")
+    ).select(*keys, "_reason", F.least(F.lit(DUPLICATE_CHUNK), F.col("_n") - F.col("_c") * DUPLICATE_CHUNK).alias("_size"), "_c")
     large = chunks.repartition("member_index", "line_no", "_c").select(
-        *keys, F.explode(F.array_repeat(F.lit("duplicate"), F.col("_size").cast("int"))).alias("reason")
+        *keys, F.explode(F.array_repeat("_reason", F.col("_size").cast("int"))).alias("reason")
     )
-    duplicates = small.unionByName(large)
-    outcomes = invalid.unionByName(duplicates)
-    return too_old.unionByName(misfiled_rows).unionByName(outcomes)
+    return small.unionByName(large)
 
 
 def recover_rejected_days(readings: DataFrame, misfiled: DataFrame, min_year: int = MIN_FILE_YEAR) -> DataFrame:

@@ -185,11 +185,14 @@ GROUP BY 1"""
 def feed_staging_reconciliation(
     spark: SparkSession, folder: str, run_date: dt.date | None = None, min_year: int = MIN_FILE_YEAR
 ) -> DataFrame:
-    """Station-day counts of the cleaned feed and the merged staging table per state and month."""
+    """Station-day counts of the cleaned feed and the merged staging table per state and month.
+
+    The merged table is the staging table and what the merge would add to it; neither is written.
+    """
     run_date = resolve_run_date(run_date)
     batch = clean_observations(tables.readings(spark, folder), tables.misfiled(spark, folder), run_date, min_year)
-    merged = merge_observations(spark, folder, run_date, min_year)
-    return reconcile_feed(batch, merged)
+    staged = merge.with_year_column(tables.staged(spark, folder)).select(*STORED_STAGED_COLUMNS)
+    return reconcile_feed(batch, staged.union(merge.observation_delta(batch, staged)))
 
 
 def reconcile_feed(feed: DataFrame, staged: DataFrame) -> DataFrame:
