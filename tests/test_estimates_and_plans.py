@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from stationlake.operators.cleaning import dedup_keep_first
 from stationlake.operators.merge import staged_target
-from stationlake.plans import reports, stations
-from stationlake.schemas import MEASUREMENTS
+from stationlake.plans import models, reports, stations
+from stationlake.schemas import FAMILIES, MEASUREMENTS
 from stationlake.session import fresh_folder
 from stationlake.sources import tables
 
@@ -88,6 +88,16 @@ def test_dedup_trims_each_key_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_monthly_averages_from_families_broadcast_no_family(spark):
+    plan = _plan(models.monthly_average_from_families(spark, data_dir("sf0.001")))
+    assert "Broadcast" not in plan and plan.count("SortMergeJoin") >= 6
+
+
+def test_each_family_is_shuffled_once_to_be_rejoined(spark):
+    plan = _plan(models.reassemble_families(spark, data_dir("sf0.001")))
+    assert "Broadcast" not in plan and plan.count("Exchange hashpartitioning") == len(FAMILIES)
+
+
 def test_year_filter_prunes_partitions(spark):
     folder = data_dir("sf0.001")
     path = fresh_folder(spark, "test-pruning")
