@@ -79,6 +79,12 @@ def test_imputation_estimates_only_missing_values(spark):
     assert absent > 0 and out.filter(F.col("measurement") == "rain").count() == missing_rain + absent
 
 
+def test_imputation_sums_up_neighbours_without_a_shuffle_of_their_pairs(spark):
+    plan = _plan(stations.impute_missing_measurements(spark, data_dir("sf0.001")))
+    assert "Generate stack" not in plan
+    assert "hashpartitioning(date" in plan and "hashpartitioning(_nb_norm" not in plan
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
