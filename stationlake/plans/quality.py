@@ -29,6 +29,10 @@ from stationlake.session import resolve_run_date, written
 from stationlake.sources import tables
 
 
+# What the record keys of freshly built family rows are made of; the rows are clustered by it.
+KEY_PARTS = ("station_name", "date")
+
+
 def _models(spark: SparkSession, folder: str, run_date: dt.date | None):
     run_date = resolve_run_date(run_date)
     staged = tables.staged(spark, folder)
@@ -42,7 +46,7 @@ def _summed(report: DataFrame, test: str, with_column: bool) -> DataFrame:
 
 def _checks(spark: SparkSession, folder: str, run_date: dt.date | None, test: str) -> DataFrame:
     families, monthly = _models(spark, folder, run_date)
-    return quality.quality_report(families, monthly, by_year=False, only={test})
+    return quality.quality_report(families, monthly, by_year=False, only={test}, key_parts=KEY_PARTS)
 
 
 def check_not_null(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:

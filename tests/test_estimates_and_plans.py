@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from stationlake.operators.cleaning import dedup_keep_first
 from stationlake.operators.merge import staged_target
-from stationlake.plans import models, reports, stations
+from stationlake.plans import models, quality, reports, stations
 from stationlake.schemas import FAMILIES, MEASUREMENTS
 from stationlake.session import fresh_folder
 from stationlake.sources import tables
@@ -104,6 +104,11 @@ def test_each_family_is_shuffled_once_to_be_rejoined(spark):
     assert "Broadcast" not in plan and plan.count("Exchange hashpartitioning") == len(FAMILIES)
 
 
+def test_record_keys_are_counted_without_another_shuffle(spark):
+    plan = _plan(quality.check_unique_record_id(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(station_name") == len(FAMILIES) and "hashpartitioning(_key" not in plan
+
+
 def test_year_filter_prunes_partitions(spark):
     folder = data_dir("sf0.001")
     path = fresh_folder(spark, "test-pruning")
