@@ -73,7 +73,7 @@ def quality_report(spark: SparkSession, folder: str, run_date: dt.date | None =
     """Every column test on every warehouse table, per year; written and returned."""
     families, monthly = _models(spark, folder, run_date)
     wh = new_warehouse(spark, "quality")
-    wh.replace(quality.quality_report(families, monthly, by_year=True), "quality_report")
+    wh.replace(quality.quality_report(families, monthly, by_year=True, key_parts=KEY_PARTS), "quality_report")
     return wh.read("quality_report")
 
 

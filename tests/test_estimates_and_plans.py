@@ -13,6 +13,7 @@ from stationlake.plans import models, quality, reports, stations
 from stationlake.schemas import FAMILIES, MEASUREMENTS
 from stationlake.session import fresh_folder
 from stationlake.sources import tables
+from stationlake.sources.warehouse import Warehouse
 
 
 def test_approx_distinct_stations_within_bound(spark):
@@ -106,7 +107,16 @@ def test_each_family_is_shuffled_once_to_be_rejoined(spark):
 
 def test_record_keys_are_counted_without_another_shuffle(spark):
     plan = _plan(quality.check_unique_record_id(spark, data_dir("sf0.001")))
-    assert plan.count("Exchange hashpartitioning(station_name") == len(FAMILIES) and "hashpartitioning(_key" not in plan
+    assert plan.count("Exchange hashpartitioning") == len(FAMILIES)
+
+
+def test_the_quality_report_counts_record_keys_without_another_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Warehouse, "replace", lambda self, df, *_: plans.append(_plan(df)))
+    monkeypatch.setattr(Warehouse, "read", lambda self, *_: None)
+    quality.quality_report(spark, data_dir("sf0.001"))
+    # Each family by station-day and by year; the monthly averages by row, by month and by year.
+    assert [p.count("Exchange hashpartitioning") for p in plans] == [2 * len(FAMILIES) + 3]
 
 
 def test_year_filter_prunes_partitions(spark):
