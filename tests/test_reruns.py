@@ -6,6 +6,7 @@ import os
 import pytest
 from helpers import data_dir
 
+from stationlake.operators.families import family_rows, new_station_days, yearly_family_rows
 from stationlake.operators.graph import shared_value_components
 from stationlake.plans import ingest
 from stationlake.plans.refresh import append_family, store_append
@@ -46,6 +47,44 @@ def test_an_append_stopped_between_rows_of_one_key_gets_both(spark):
         assert sorted(r.rain for r in wh.read("rain", family_schema("rain")).collect()) == [1.0, 2.0]
 
 
+def test_an_append_stopped_between_moving_its_files_is_finished(spark, monkeypatch):
+    wh = Warehouse(spark, fresh_folder(spark, "moves"))
+    rows = [staged_row("A", 1.0), staged_row(None, 2.0), (*staged_row("A", 3.0)[:1], dt.date(2024, 1, 1), *staged_row("A", 3.0)[2:])]
+    staged = spark.createDataFrame(rows, STAGED_SCHEMA)
+    move, moved = Warehouse._move, []
+
+    def stop_after_one(self, source, target):
+        if moved:
+            raise OSError("stopped")
+        moved.append(source)
+        move(self, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Warehouse, "_move", stop_after_one)
+        append_family(wh, staged, "rain", DAY)
+    assert 0 < wh.read("rain", family_schema("rain")).count() < 3
+    for _ in range(2):
+        append_family(wh, staged, "rain", DAY)
+        assert sorted(r.rain for r in wh.read("rain", family_schema("rain")).collect()) == [1.0, 2.0, 3.0]
+
+
+def test_new_station_days_are_found_without_shuffling_rows(spark):
+    fresh_folder(spark, "any")
+    days = [("A", dt.date(2023, 1, 1)), ("A", dt.date(2023, 1, 31)), ("A", dt.date(2024, 1, 1)), (None, dt.date(2023, 1, 1)), (None, dt.date(2023, 1, 2)), ("A", None), ("B", None)]
+    keys = "station_name string, date date"
+    staged = spark.createDataFrame([(*d, float(i)) for i, d in enumerate(days * 2)], f"{keys}, rain double")
+    new = new_station_days(staged, spark.createDataFrame([days[0], days[3], days[5]], keys))
+    assert sorted(r.rain for r in new.collect()) == [1.0, 2.0, 4.0, 6.0, 8.0, 9.0, 11.0, 13.0]
+    assert "Exchange hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+
+
+def test_yearly_family_rows_are_shuffled_once(spark):
+    staged = spark.createDataFrame([staged_row("A", 1.0), staged_row("A", 1.0), staged_row(None, 2.0)], STAGED_SCHEMA)
+    rows = yearly_family_rows(staged, "rain", DAY)
+    assert rows.exceptAll(family_rows(staged, "rain", DAY)).isEmpty() and rows.count() == 2
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_a_later_run_of_the_day_sees_its_own_settings(spark):
     folder = data_dir("sf0.001")
     wh = seed_warehouse(spark, folder, "min-year", stations=True)
