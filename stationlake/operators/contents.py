@@ -4,7 +4,9 @@ Rows are compared as a bag: order plays no part, repeats do. The tables are firs
 summed up by year: rows of one side count plus one and those of the other minus
 one, and so do their hashes. Branches whose sums are all zero are equal. Only
 the others are summed up again, in smaller branches, and rows are compared one by
-one in the last branches that differ. Equal tables cost one pass.
+one in the last branches that differ. A branch holds keys that are equal but for the
+day of the month: tables keep these together, so most of a branch is summed up where
+it lies, and few rows share a branch with one that differs. Equal tables cost one pass.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 from stationlake.operators.joins import broadcast_if_small
 
-# Branches that each differing year is split into.
-BRANCHES = 1024
+# Differing branches that are shipped to every task; each is two numbers.
+MAX_BRANCHES = 1_000_000
 
 
 def _differing(sides: DataFrame, by: list[str]) -> DataFrame:
@@ -35,10 +37,11 @@ def differing_keys(left: DataFrame, right: DataFrame, columns: list[str], keys:
     hold the same distinct rows and 'values' otherwise.
     """
     names = [f"value{i}" for i in range(len(columns))]
+    dates = {name for name, kind in left.select(*keys).dtypes if kind == "date"}
 
     def side(table: DataFrame, sign: int) -> DataFrame:
         rows = table.select(F.col(year).alias("year"), *[F.col(c).alias(n) for c, n in zip(columns, names)])
-        branch = F.pmod(F.xxhash64(*[names[columns.index(k)] for k in keys]), F.lit(BRANCHES)).cast("int")
+        branch = F.xxhash64(*[F.trunc(n, "month") if k in dates else n for k in keys for n in [names[columns.index(k)]]])
         return rows.select("*", F.lit(sign).alias("side"), F.xxhash64(*names).alias("hash"), branch.alias("branch"))
 
     years = [r.year for r in _differing(side(left, 1).union(side(right, -1)), ["year"]).collect()]
@@ -46,7 +49,7 @@ def differing_keys(left: DataFrame, right: DataFrame, columns: list[str], keys:
     chosen = (known | F.col("year").isNull()) if None in years else known
     # Filtered before the union, so that only these years' partitions are read.
     sides = side(left, 1).filter(chosen).union(side(right, -1).filter(chosen)).withColumn("year", F.coalesce("year", F.lit(0)))
-    differing = broadcast_if_small(_differing(sides, ["year", "branch"]))
+    differing = broadcast_if_small(_differing(sides, ["year", "branch"]), MAX_BRANCHES)
     rows = sides.join(differing, ["year", "branch"], "left_semi").groupBy(*names).agg(
         F.count_if(F.col("side") > 0).alias("left"), F.count_if(F.col("side") < 0).alias("right")
     )

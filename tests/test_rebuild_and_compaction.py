@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 from helpers import data_dir
+from pyspark.sql import functions as F
 
+from stationlake.operators import contents
 from stationlake.operators.cleaning import clean_observations
 from stationlake.operators.quality import ReconciliationMismatch
 from stationlake.plans import quality
@@ -165,3 +167,15 @@ def test_loads_in_any_steps_give_the_same_monthly_table(spark, monkeypatch):
         for name in monthly_state.NAMES:
             assert got[key][name] == (None if row[name] is None else pytest.approx(row[name]))
     assert monthly_state.update_monthly_average(wh, staged, "d", DAY).count() == 0
+
+
+def test_rows_of_months_without_differences_are_not_compared_one_by_one(spark, monkeypatch):
+    """Every January day of 60 stations differs, and nothing in the other months."""
+    branches = []
+    monkeypatch.setattr(contents, "broadcast_if_small", lambda df, *_: branches.append(df.count()) or df)
+    days = spark.range(60 * 365).selectExpr(
+        "cast(id % 60 AS string) AS station_name", "date_add(DATE '2023-01-01', cast(id div 60 AS int)) AS date", "2023 AS year", "1.0D AS rain")
+    other = days.withColumn("rain", F.when(F.month("date") == 1, 2.0).otherwise(F.col("rain")))
+    found = contents.differing_keys(days, other, ["station_name", "date", "rain"], ["station_name", "date"])
+    assert found.count() == found.filter("month(date) = 1 AND difference = 'values'").count() == 60 * 31
+    assert branches == [60]
