@@ -19,6 +19,8 @@ from stationlake.session import written
 
 # Staged rows of one year that are written as one file, about.
 ROWS_PER_FILE = 1_000_000
+# Staged rows whose measurements are joined in one task, about.
+ROWS_PER_JOIN = 50_000
 # Station-months with new days that are shipped to every task; each is a name and two numbers.
 MAX_NEW_MONTHS = 1_000_000
 
@@ -61,8 +63,14 @@ def _with_keys(rows: DataFrame, family: str, run_date: dt.date) -> DataFrame:
 
 
 def all_family_rows(staged: DataFrame, run_date: dt.date) -> dict[str, DataFrame]:
-    """The rows of all families, each clustered by station-day, so that joins on it need no second shuffle."""
-    return {f: family_rows(staged.select("station_name", "date", *FAMILIES[f], "state").repartition("station_name", "date"), f, run_date) for f in FAMILIES}
+    """The rows of all families, each clustered by station-day, so that joins on it need no second shuffle.
+
+    A task that joins them holds its part of every family. So their number of parts
+    follows from the rows: by compressed size alone, too many would meet in one task.
+    """
+    # Joins would shuffle tables of a single part once more.
+    parts = max(2, 1 + staged.count() // ROWS_PER_JOIN)
+    return {f: family_rows(staged.select("station_name", "date", *FAMILIES[f], "state").repartition(parts, "station_name", "date"), f, run_date) for f in FAMILIES}
 
 
 def new_station_days(staged: DataFrame, target: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake.operators import cleaning, merge, quality, series
+from stationlake.operators import families as family_operators
 from stationlake.operators.families import all_family_rows, reassemble
 from stationlake.operators.graph import shared_value_components
 from stationlake.operators.monthly import monthly_average
@@ -217,6 +218,14 @@ def test_reassemble_keeps_temperature_keys_only(spark):
     assert len(wide) == 2 and all(r.rain is None and r.date.month == 2 for r in wide)
 
 
+def test_tasks_that_join_families_hold_a_bounded_number_of_days(spark, monkeypatch):
+    monkeypatch.setattr(family_operators, "ROWS_PER_JOIN", 20, raising=False)
+    rows = [staged_row(name, D(2023, 1, 1 + day)) for name in "ABCDEFGHIJ" for day in range(20)]
+    staged = spark.createDataFrame(rows, STAGED_SCHEMA)
+    parts = [len(part) for part in reassemble(all_family_rows(staged, RUN_DATE)).rdd.glom().collect()]
+    assert sum(parts) == 200 and len(parts) == 11 and max(parts) < 60
+
+
 def test_archive_members_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="stationlake-tar-")
     # Made-up archive members.
