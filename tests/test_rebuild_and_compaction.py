@@ -4,7 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from helpers import data_dir
+from helpers import counted, data_dir
 from pyspark.sql import functions as F
 
 from stationlake.operators import contents
@@ -179,3 +179,13 @@ def test_rows_of_months_without_differences_are_not_compared_one_by_one(spark, m
     found = contents.differing_keys(days, other, ["station_name", "date", "rain"], ["station_name", "date"])
     assert found.count() == found.filter("month(date) = 1 AND difference = 'values'").count() == 60 * 31
     assert branches == [60]
+
+
+def test_tables_are_read_once_when_equal_and_twice_when_not(spark):
+    days = [(None, None, 1.0), (None, dt.date(2023, 1, 1), 2.0), ("A", None, 3.0), ("A", dt.date(2023, 1, 1), None), ("B", dt.date(2024, 1, 1), 5.0)]
+    rows = [(*d, d[1] and d[1].year) for d in days]
+    for changed, differing, reads in ([], set(), 1), (rows[:2], {rows[0][:2], rows[1][:2]}, 2):
+        (left, left_rows), (right, right_rows) = (counted(spark.createDataFrame(r, "station_name string, date date, rain double, year int")) for r in (rows, rows + changed))
+        found = contents.differing_keys(left, right, ["station_name", "date", "rain"], ["station_name", "date"]).collect()
+        assert {(r.station_name, r.date) for r in found} == differing and all(r.difference == "repeats" for r in found)
+        assert (left_rows.value, right_rows.value) == (reads * len(rows), reads * len(rows + changed))
