@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.plans.models import new_warehouse
@@ -28,10 +28,10 @@ class RowsChanged(RuntimeError):
     """The rewritten partitions don't hold the rows of the old ones; the table was left as it is."""
 
 
-def _contents(table: DataFrame) -> dict[int | None, tuple]:
-    """Number of rows and sum of their hashes for each year."""
-    hashed = table.select("year", F.xxhash64(*[c for c in table.columns if c != "year"]).cast("decimal(38,0)").alias("hash"))
-    return {r.year: (r.n, r.hashes) for r in hashed.groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum("hash").alias("hashes")).collect()}
+def _sums(table: DataFrame) -> list[Column]:
+    """Number of rows and sum of their hashes."""
+    hashes = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+    return [F.count(F.lit(1)).alias("n"), F.coalesce(hashes, F.lit(0)).alias("hashes")]
 
 
 def compact_family(wh: Warehouse, family: str, file_bytes: int = FILE_BYTES) -> list[tuple]:
@@ -46,17 +46,20 @@ def compact_family(wh: Warehouse, family: str, file_bytes: int = FILE_BYTES) ->
     wanted = F.create_map(*[F.lit(x) for year, (files, size) in before.items() for x in (year or 0, max(1, min(files, -(-size // file_bytes))))])
     # Rows without a station need not lie together.
     piece = F.pmod(F.xxhash64(F.coalesce("station_name", F.col("date").cast("string"))), F.element_at(wanted, F.coalesce("year", F.lit(0))))
-    folder = wh.swap_folder(family)
+    folder, read = wh.swap_folder(family), Observation()
     (
-        table.withColumn("piece", piece).repartition("year", "piece").drop("piece")
+        table.observe(read, *_sums(table)).withColumn("piece", piece).repartition("year", "piece").drop("piece")
         .sortWithinPartitions("year", "station_name", "date").write.partitionBy("year").parquet(f"{folder}/new")
     )
-    rows = _contents(table)
-    if _contents(wh.spark.read.schema(family_schema(family)).parquet(f"{folder}/new").select(*table.columns)) != rows:
+    new = wh.spark.read.schema(family_schema(family)).parquet(f"{folder}/new").select(*table.columns)
+    years = new.groupBy("year").agg(*_sums(new)).collect()
+    stored = {"n": sum(r.n for r in years), "hashes": sum(int(r.hashes) for r in years)}
+    # An empty table has no sums, and rows that were read again after a failure count twice: only the table itself proves a difference.
+    if not (years and stored == read.get) and stored != table.agg(*_sums(table)).first().asDict():
         raise RowsChanged(family)
     wh.swap(family, folder)
     after = {_year(folder): files for folder, (files, _) in wh.partition_files(family).items()}
-    return [(family, year, n, before[year][0], after[year]) for year, (n, _) in rows.items()]
+    return [(family, r.year, r.n, before[r.year][0], after[r.year]) for r in years]
 
 
 def _year(folder: str) -> int | None:

@@ -11,7 +11,7 @@ from stationlake.operators import contents
 from stationlake.operators.cleaning import clean_observations
 from stationlake.operators.quality import ReconciliationMismatch
 from stationlake.plans import quality
-from stationlake.plans.compaction import compact_family, compact_measurement_tables
+from stationlake.plans.compaction import RowsChanged, compact_family, compact_measurement_tables
 from stationlake.plans.rebuild import rebuild_staging, rebuild_staging_from_snapshots
 from stationlake.plans.refresh import load_in_two_steps, monthly_refresh, refresh_models_run
 from stationlake.plans.staging import QUARANTINE, STATIONS, MissingStationList
@@ -64,6 +64,31 @@ def test_compaction_clusters_stations_in_fewer_files(spark):
     assert any(r.files_before > 1 for r in got)
 
 
+def test_compaction_reads_a_table_once_and_finds_lost_rows(spark, monkeypatch):
+    wh, read = Warehouse(spark, fresh_folder(spark, "compaction-reads")), Warehouse.read
+    days = [("A", dt.date(2023, 1, 1)), ("A", dt.date(2023, 1, 1)), (None, dt.date(2023, 1, 2)), ("B", None), (None, None)]
+    table = spark.createDataFrame(days, "station_name string, date date").selectExpr(
+        "station_name || date AS record_id", "*", "1.0D AS rain", "'VIC' AS state", "DATE '2025-01-15' AS load_date", "year(date) AS year")
+    wh.replace(table.select(*family_columns("rain")), "rain", ["year"])
+    wh.replace(table.select(*family_columns("rain")).drop("year").limit(0), "wind_speed/year=2023")
+    rows, seen = rows_of(wh, "rain"), []
+
+    def counting(self, *args):
+        found, reads = counted(read(self, *args))
+        seen.append(reads)
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "read", counting)
+        assert sorted(r[1:3] for r in compact_family(wh, "rain") if r[1]) == [(2023, 3)]
+    assert [s.value for s in seen] == [len(days)] and rows_of(wh, "rain") == rows
+    assert compact_family(wh, "wind_speed") == []
+    with monkeypatch.context() as patch, pytest.raises(RowsChanged):
+        patch.setattr(type(table), "sortWithinPartitions", lambda self, *_: self.filter("station_name = 'A'"))
+        compact_family(wh, "rain")
+    assert rows_of(wh, "rain") == rows
+
+
 def test_a_rebuild_equals_one_merge_after_the_other(spark):
     folder = data_dir("sf0.001")
     entries, misfiled = tables.archive_entries(spark, folder), tables.misfiled(spark, folder)
